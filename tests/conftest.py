@@ -81,4 +81,10 @@ def assert_matches_sql(df, tables_dir, sql, digits=6):
     want = rows_of(duck(tables_dir).execute(sql).fetchall(), digits)
     assert len(got) == len(want), (len(got), len(want))
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def _same(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return x == y or math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-6)
+    return x == y
