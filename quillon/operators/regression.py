@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillon.operators.stats import t_two_sided_p
+from quillon.session import ship_package
 
 ALIAS_TOLERANCE = 1e-9
 
@@ -143,6 +144,7 @@ def fit_ols_by_group(
     keys, xs = list(keys), list(xs)
     k = len(xs) + 2
     names = [f"_g_{i}_{j}" for i in range(k) for j in range(i, k)]
+    ship_package(df.sparkSession)
     grams = df.groupBy(*keys).agg(*gram_aggregates(xs, y)).select(*keys, "_n", F.array(*names).alias("_g"))
     key_schema = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in keys)
 

@@ -27,3 +27,28 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (like ``--py-files``), once per context.
+
+    Operators that run Python on executors (``mapInPandas``) call this.  When
+    the package is already installed on the executors the shipped copy is
+    simply an equivalent extra path entry.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_quillon_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_folder(spark, "py-files")
+    os.makedirs(target, exist_ok=True)
+    staging = tempfile.mkdtemp(prefix="quillon-zip-")
+    archive = shutil.make_archive(os.path.join(staging, "quillon"), "zip", os.path.dirname(package_dir), "quillon")
+    shipped = shutil.copy(archive, os.path.join(target, "quillon.zip"))
+    shutil.rmtree(staging)
+    sc.addPyFile(shipped)
+    sc._quillon_shipped = True
