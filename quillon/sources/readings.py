@@ -34,10 +34,13 @@ def raw_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_readings(raw: DataFrame) -> DataFrame:
     """Typed, deduplicated readings (see module doc) from a raw export frame.
 
-    Filtering happens before the deduplication so unreadable rows are not
-    shuffled.  Copies of a reading are whole-row equal, so keeping any one of
-    them is exact; the deduplication is a hash aggregate with a map-side
-    combine, so a reading re-sent many times does not skew a task.
+    Copies of a reading are whole-row equal, so keeping any one of them is
+    exact; the deduplication is a hash aggregate with a map-side combine, so a
+    reading re-sent many times does not skew a task.  Unreadable rows are
+    removed after the deduplication: a filter below it would evaluate the
+    timestamp parse twice per row (once in the filter, once in the
+    projection), and such rows are rare.  Columns a job does not select are
+    pruned through the aggregate.
     """
     flags = flag_columns(raw)
     typed = raw.select(
@@ -51,7 +54,7 @@ def typed_readings(raw: DataFrame) -> DataFrame:
         "notes",
         "uploaded_at",
     )
-    return typed.where(F.col("ts").isNotNull()).dropDuplicates(["reading_id"])
+    return typed.dropDuplicates(["reading_id"]).where(F.col("ts").isNotNull())
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
