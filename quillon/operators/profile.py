@@ -21,26 +21,55 @@ def column_profile(df: DataFrame) -> DataFrame:
     """Per column in table order: position, name, Spark type, rows, non-null, null share, distinct values.
 
     NaN is a value here, not a null; the distinct count is exact.
+
+    Row and non-null counts come from one aggregation.  Exact distinct counts
+    of many columns in one ``agg`` would make Spark copy every row once per
+    column before the shuffle; instead each column is its own narrow branch
+    (a columnar scan reads only that column, a hash aggregate keeps its
+    distinct values, a count follows), and the one-row branch results are
+    unioned.  Total scan volume equals one pass over the table and only
+    distinct values are shuffled.
     """
     cols = df.columns
-    agg = df.agg(
+    counts = df.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.col(f"`{c}`")).alias(f"nn_{i}") for i, c in enumerate(cols)],
-        *[F.count_distinct(F.col(f"`{c}`")).alias(f"nd_{i}") for i, c in enumerate(cols)],
     )
-    structs = [
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(c).alias("column_name"),
-            F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-            F.col("_rows").alias("n_rows"),
-            F.col(f"nn_{i}").alias("n_non_null"),
-            F.when(F.col("_rows") > 0, (F.col("_rows") - F.col(f"nn_{i}")) / F.col("_rows")).alias("null_share"),
-            F.col(f"nd_{i}").alias("n_distinct"),
+    counts_long = _long(
+        counts,
+        [
+            F.struct(
+                F.lit(i + 1).alias("position"),
+                F.col("_rows").alias("n_rows"),
+                F.col(f"nn_{i}").alias("n_non_null"),
+            )
+            for i in range(len(cols))
+        ],
+    )
+    distinct = None
+    for i, c in enumerate(cols):
+        branch = (
+            df.select(F.col(f"`{c}`").alias("_v"))
+            .where(F.col("_v").isNotNull())
+            .distinct()
+            .agg(F.count(F.lit(1)).alias("n_distinct"))
+            .select(F.lit(i + 1).alias("position"), "n_distinct")
         )
-        for i, c in enumerate(cols)
-    ]
-    return _long(agg, structs)
+        distinct = branch if distinct is None else distinct.unionAll(branch)
+    names = df.sparkSession.createDataFrame(
+        [(i + 1, c, df.schema[c].dataType.simpleString()) for i, c in enumerate(cols)],
+        "position int, column_name string, data_type string",
+    )
+    out = F.broadcast(names).join(counts_long, "position").join(distinct, "position")
+    return out.select(
+        "position",
+        "column_name",
+        "data_type",
+        "n_rows",
+        "n_non_null",
+        F.when(F.col("n_rows") > 0, (F.col("n_rows") - F.col("n_non_null")) / F.col("n_rows")).alias("null_share"),
+        F.col("n_distinct").cast("bigint").alias("n_distinct"),
+    ).orderBy("position")
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:

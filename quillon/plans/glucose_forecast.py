@@ -20,7 +20,7 @@ from quillon.operators.regression import fit_ols, fit_ols_by_group, group_predic
 from quillon.plans.common import DEVICE, ORDER, READINGS_SQL, device_series, readings_r
 from quillon.plans.glucose_series import GLUCOSE_LAGS, last_share_split
 from quillon.plans.readings_tables import flags_in_priority, inverse_frequency_weights
-from quillon.session import run_folder
+from quillon.session import run_folder, stage_table
 from quillon.sources.readings import flag_columns
 
 TEST_SHARE = 0.1
@@ -74,7 +74,8 @@ def persistence_rows(spark: SparkSession, tables_dir: str, test_share: float = T
     """
     r = readings_r(spark, tables_dir).select("reading_id", DEVICE, "ts", "g").where(F.col("g").isNotNull())
     s = device_series(r, offsets={"p": ("g", 4)}, position=None).where(F.col("p").isNotNull())
-    s = device_series(s, offsets={"_prev": ("g", 1)}, size="_m")
+    # staged: the second series pass checks sizes, then numbers these rows again
+    s = device_series(stage_table(s, "persistence_rows"), offsets={"_prev": ("g", 1)}, size="_m")
     split = last_share_split(test_share)
     first_test = F.col("_m") - F.ceil(F.col("_m") * F.lit(test_share)) + 1
     return s.select(
@@ -337,7 +338,8 @@ def _z_lag_frame(spark: SparkSession, tables_dir: str, lags=ALL_LAGS, flag_lags:
 
 
 def _split_last_share(df: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    s = device_series(df, size="_m")
+    # the split's size check, the fit and the scoring all pass over these rows
+    s = device_series(stage_table(df, "series_split"), size="_m")
     return s.withColumn("split", last_share_split(test_share))
 
 

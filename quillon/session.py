@@ -52,3 +52,19 @@ def ship_package(spark: SparkSession) -> None:
     shutil.rmtree(staging)
     sc.addPyFile(shipped)
     sc._quillon_shipped = True
+
+
+def stage_table(df, job: str):
+    """Write ``df`` once as Parquet under a fresh shared folder and read it back.
+
+    Jobs that pass over the same derived rows several times (a size check, a
+    fit, then scoring) stage them here so each later pass scans a columnar
+    table, pruned to the columns it needs, instead of recomputing the whole
+    lineage (scan, deduplication, windows).  The staged table is also the
+    point a restarted job can resume from, since it lives in the shared
+    folder rather than in executor memory.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job) + "/staged"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
