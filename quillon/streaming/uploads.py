@@ -106,9 +106,13 @@ def hourly_device_stream(stream: DataFrame, target: str, checkpoint: str) -> Non
     readings = stream.select(
         "reading_id", "device_id", parse_day_first("device_timestamp").alias("ts"),
         nan_to_null("historic_glucose_mmol_l").alias("g"),
-    ).where(F.col("ts").isNotNull())
+    )
+    # Copies of a reading are whole-row equal, so unreadable rows can be
+    # dropped after the deduplication; a filter directly on the file source
+    # is pushed into the scan and evaluates the parse there a second time.
     hourly = (
         readings.dropDuplicates(["reading_id"])
+        .where(F.col("ts").isNotNull())
         .groupBy("device_id", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"))
         .agg(
             F.count(F.lit(1)).alias("n"), F.count("g").alias("n_glucose"), F.sum("g").alias("sum_g"),
