@@ -29,27 +29,46 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def _write_shared_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write ``data`` to ``path`` on any Hadoop-supported file system (local, HDFS, object stores)."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(target, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (like ``--py-files``), once per context.
 
-    Operators that run Python on executors (``mapInPandas``) call this.  When
-    the package is already installed on the executors the shipped copy is
-    simply an equivalent extra path entry.
+    Operators that run Python on executors (``mapInPandas``) call this.  The
+    package's modules are zipped in memory and written to a fresh folder of the
+    shared work root, which every executor can read, then registered with
+    ``addPyFile``.  When the package is already installed on the executors the
+    shipped copy is simply an equivalent extra path entry.
     """
+    import io
     import os
-    import shutil
-    import tempfile
+    import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_quillon_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_folder(spark, "py-files")
-    os.makedirs(target, exist_ok=True)
-    staging = tempfile.mkdtemp(prefix="quillon-zip-")
-    archive = shutil.make_archive(os.path.join(staging, "quillon"), "zip", os.path.dirname(package_dir), "quillon")
-    shipped = shutil.copy(archive, os.path.join(target, "quillon.zip"))
-    shutil.rmtree(staging)
+    parent = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, subfolders, files in os.walk(package_dir):
+            subfolders[:] = sorted(d for d in subfolders if d != "__pycache__")
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    shipped = run_folder(spark, "py-files") + "/quillon.zip"
+    _write_shared_bytes(spark, shipped, buffer.getvalue())
     sc.addPyFile(shipped)
     sc._quillon_shipped = True
 
