@@ -28,7 +28,8 @@ def column_profile(df: DataFrame) -> DataFrame:
     (a columnar scan reads only that column, a hash aggregate keeps its
     distinct values, a count follows), and the one-row branch results are
     unioned.  Total scan volume equals one pass over the table and only
-    distinct values are shuffled.
+    distinct values are shuffled.  The branches suit a columnar scan (Parquet,
+    ORC); profile a derived frame after staging it as such a table.
     """
     cols = df.columns
     counts = df.agg(

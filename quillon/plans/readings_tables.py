@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillon.operators.profile import column_profile
@@ -87,14 +87,26 @@ def flags_in_priority(spark: SparkSession, tables_dir: str) -> list[str]:
 
 
 def flag_inverse_weights(spark: SparkSession, tables_dir: str, default_weight: float = 0.001, scale: int = 1000) -> DataFrame:
-    """Each reading's first set flag (priority order), that flag's inverse-frequency weight and its integer form."""
+    """Each reading's first set flag (priority order), that flag's inverse-frequency weight and its integer form.
+
+    The weights are a table with one row per flag column (a size fixed by the
+    schema), computed from the same readings and broadcast into a join on the
+    first set flag, so the whole job is one plan in which the readings'
+    deduplication shuffle is shared by the counts and the per-reading rows.
+    """
     r = readings_r(spark, tables_dir)
     flags = flags_in_priority(spark, tables_dir)
-    weights = inverse_frequency_weights(r, flags)
-    weight = weight_of_first_flag(flags, weights, default_weight)
-    return r.select(
+    counts = flag_counts(r, flags)
+    inverse = F.when(F.col("n_set") > 0, 1.0 / F.col("n_set").cast("double"))
+    weights = counts.select(
+        F.col("flag_name").alias("first_flag"),
+        (inverse / F.sum(inverse).over(Window.partitionBy())).alias("_w"),
+    )
+    rows = r.select("reading_id", first_set_flag(flags).alias("first_flag"))
+    weight = F.coalesce(F.col("_w"), F.lit(default_weight))
+    return rows.join(F.broadcast(weights), "first_flag", "left").select(
         "reading_id",
-        first_set_flag(flags).alias("first_flag"),
+        "first_flag",
         weight.alias("weight"),
         F.bround(weight * scale).cast("int").alias("row_weight"),
     )
