@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +57,7 @@ def _variants(lines: DataFrame) -> DataFrame:
 
     whole = F.array(F.struct(F.lit(0).alias("gap"), F.xxhash64("high", "low").alias("key")))
     every = F.concat(whole, F.transform(F.sequence(F.lit(1), F.size("w") - 2), without))
-    return sums.select("line_id", "occ", F.inline(every))
+    return sums.select("occ", F.inline(every))
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -79,25 +81,24 @@ def _near_repeats(distinct: DataFrame, texts: DataFrame, min_words: int) -> Data
     )
     lines = stage_table(chosen.select(_line_id().alias("line_id"), "occ", "line"), "close-lines")
 
-    variants = _variants(lines)
-    first = F.min(F.struct("occ", "line_id")).alias("first")
+    # Few variants meet another line's; the others go before anything else is done.
+    variants, number = _variants(lines), F.xxhash64("occ")
+    shared = variants.groupBy("key").agg(F.min(number).alias("a"), F.max(number).alias("b")).filter("a < b")
+    met = stage_table(variants.join(shared, "key", "left_semi"), "shared-variants")
+    whole, cut, first = met.filter("gap = 0"), met.filter("gap > 0"), F.min("occ").alias("other")
     # One word replaced: equal variants with the gap at the same place.  All such
     # lines are one word apart, so the earliest stands for the others.
-    cut = variants.filter("gap > 0")
-    met = cut.groupBy("key", "gap").agg(first, F.max("line_id").alias("a"), F.min("line_id").alias("b")).filter("a != b")
-    replaced = cut.join(met.select("key", "gap", "first"), ["key", "gap"]).select("line_id", F.col("first.line_id").alias("other"))
+    replaced = cut.join(cut.groupBy("key", "gap").agg(first), ["key", "gap"])
     # One word more or less: a variant equals a whole line.
-    whole = variants.filter("gap = 0").groupBy("key").agg(first)
-    longer = cut.join(whole, "key").select("line_id", F.col("first.line_id").alias("other"))
-    shorter = variants.filter("gap = 0").join(cut.groupBy("key").agg(first), "key").select("line_id", F.col("first.line_id").alias("other"))
-
-    pairs = replaced.union(longer).union(shorter).filter("line_id != other").distinct()
-    side = lambda name, prefix: lines.groupBy(F.col("line_id").alias(name)).agg(
-        F.min("occ").alias(f"{prefix}_occ"), F.first("line").alias(f"{prefix}_line")
-    )
-    both = pairs.join(side("line_id", "own"), "line_id").join(side("other", "other"), "other")
-    apart = _one_word_apart(F.split("own_line", " "), F.split("other_line", " "))
-    return both.filter((F.col("other_occ") < F.col("own_occ")) & apart).select("line_id").distinct()
+    longer = cut.join(whole.groupBy("key").agg(first), "key")
+    shorter = whole.join(cut.groupBy("key").agg(first), "key")
+
+    pairs = reduce(DataFrame.union, [found.select("occ", "other") for found in (replaced, longer, shorter)])
+    earlier = pairs.filter("other < occ").distinct()
+    own = lines.dropDuplicates(["occ"])
+    others = own.select(F.col("occ").alias("other"), F.col("line").alias("other_line"))
+    both = earlier.join(own, "occ").join(others, "other")
+    return both.filter(_one_word_apart(F.split("line", " "), F.split("other_line", " "))).select("line_id").distinct()
 
 
 def _line_id() -> Column:
