@@ -107,6 +107,7 @@ def links(fps: DataFrame, max_bits: int = 2, segments: int = SEGMENTS) -> DataFr
     met = near.select("fp", F.posexplode(flips).alias("k", "flip")).select(
         "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("value"), (F.col("k") >= len(masks)).alias("far")
     )
+    met = stage_table(met, "fingerprint-variants")
     least = met.filter("not far").groupBy("value").agg(F.min("fp").alias("v"), F.max("fp").alias("w"))
     if not odd:
         least = least.filter("v < w")
