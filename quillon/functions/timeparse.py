@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # day, separator, month, (same separator), year, hour, minute
-DAY_FIRST_PATTERN = r"^(\d{1,2})([-/])(\d{1,2})\2(\d{4}) (\d{1,2}):(\d{2})$"
+DAY_FIRST_PATTERN = r"^(\d{1,2})([-/])(\d{1,2})\2(\d{4}) (\d{1,2}):(\d{2})\z"
 
 
 def _days_in_month(year: Column, month: Column) -> Column:

@@ -1,76 +1,26 @@
-"""Student t distribution for scalar test statistics computed on the driver.
+"""Student t distribution for test statistics, from the Commons Math library that ships with Spark.
 
-Only fitted summaries (a handful of numbers) pass through these functions; the
-data itself never leaves Spark.  The t CDF uses the regularized incomplete beta
-function evaluated by its continued fraction (modified Lentz method).
+Only fitted summaries (a handful of numbers) pass through these functions.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.sql import SparkSession
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
 
-
-def incomplete_beta(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
+def _distribution(df: float):
+    return SparkSession.active()._jvm.org.apache.commons.math3.distribution.TDistribution(float(df))
 
 
 def t_two_sided_p(t: float | None, df: float) -> float | None:
     """Two-sided p-value of a t statistic with ``df`` degrees of freedom."""
     if t is None or df <= 0 or math.isnan(t):
         return None
-    if math.isinf(t):
-        return 0.0
-    return incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
+    return 2.0 * _distribution(df).cumulativeProbability(-abs(float(t)))
 
 
 def t_quantile(p: float, df: float) -> float:
-    """Quantile of the t distribution (bisection on the CDF; ``0 < p < 1``)."""
-    if p == 0.5:
-        return 0.0
-    upper = p > 0.5
-    tail = 1.0 - p if upper else p
-    lo, hi = 0.0, 1.0
-    while t_two_sided_p(hi, df) / 2.0 > tail:
-        hi *= 2.0
-    for _ in range(200):
-        mid = (lo + hi) / 2.0
-        if t_two_sided_p(mid, df) / 2.0 > tail:
-            lo = mid
-        else:
-            hi = mid
-    q = (lo + hi) / 2.0
-    return q if upper else -q
+    """Quantile of the t distribution (``0 < p < 1``)."""
+    return _distribution(df).inverseCumulativeProbability(float(p))

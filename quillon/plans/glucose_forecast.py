@@ -326,9 +326,14 @@ def glucose_feature_replay(spark: SparkSession, tables_dir: str, train_fraction:
 
 
 def _z_lag_frame(spark: SparkSession, tables_dir: str, lags=ALL_LAGS, flag_lags: dict | None = None) -> DataFrame:
-    """Readings with glucose z-scored over all readings with glucose, its lags and any flag lags, per device."""
-    raw = readings_r(spark, tables_dir)
-    r = raw.where(F.col("g").isNotNull())
+    """Readings with standardized glucose, its lags and any flag lags, per device.
+
+    With flag lags, lags count all readings, so that events logged without a glucose
+    value are kept; else they count the readings that have glucose.
+    """
+    r = readings_r(spark, tables_dir)
+    if not flag_lags:
+        r = r.where(F.col("g").isNotNull())
     stats = r.agg(F.avg("g"), F.stddev_samp("g")).first()
     z = ((F.col("g") - F.lit(stats[0])) / F.lit(stats[1])) if stats[1] else F.lit(None).cast("double")
     r = r.withColumn("z", z)

@@ -338,7 +338,9 @@ def glucose_histogram(spark: SparkSession, tables_dir: str, bins: int = 10) -> D
         return edges.select("bin", F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"), F.lit(0).cast("bigint").alias("n"))
     width = (hi - lo) / bins
     if width > 0:
-        b = F.least(F.floor((F.col("g") - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        # compared with the very edges that are returned
+        reached = [(F.col("g") >= F.lit(lo) + F.lit(i) * F.lit(width)).cast("int") for i in range(1, bins)]
+        b = sum(reached, F.lit(1))
     else:
         b = F.lit(1)
     counts = g.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("_n"))
@@ -354,9 +356,9 @@ GLUCOSE_HISTOGRAM_SQL = f"""
 WITH {READINGS_SQL},
 x AS (SELECT g FROM r WHERE g IS NOT NULL),
 b AS (SELECT min(g) lo, (max(g) - min(g)) / 10 AS w FROM x),
-c AS (SELECT CASE WHEN w > 0 THEN least(CAST(floor((g - lo) / w) AS INT) + 1, 10) ELSE 1 END AS bin, count(*) AS n
-      FROM x, b GROUP BY 1),
-e AS (SELECT CAST(range AS INT) AS bin FROM range(1, 11))
+e AS (SELECT CAST(range AS INT) AS bin FROM range(1, 11)),
+c AS (SELECT bin, count(*) AS n FROM x, b, e
+      WHERE CASE WHEN w > 0 THEN g >= lo + (bin - 1) * w AND (g < lo + bin * w OR bin = 10) ELSE bin = 1 END GROUP BY 1)
 SELECT e.bin, lo + (e.bin - 1) * w AS lo, lo + e.bin * w AS hi, CAST(coalesce(n, 0) AS BIGINT) AS n
 FROM e CROSS JOIN b LEFT JOIN c USING (bin)
 """

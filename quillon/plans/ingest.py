@@ -43,7 +43,7 @@ def _reject_reason() -> F.Column:
         F.when(t.isNull(), "timestamp missing")
         .when(trimmed == "", "timestamp empty")
         .when(trimmed == "NA", "timestamp NA")
-        .when(~trimmed.rlike(r"^(\d{1,2})([-/])(\d{1,2})\2(\d{4}) (\d{1,2}):(\d{2})$"), "timestamp not day-first d-M-yyyy H:mm")
+        .when(~trimmed.rlike(r"^(\d{1,2})([-/])(\d{1,2})\2(\d{4}) (\d{1,2}):(\d{2})\z"), "timestamp not day-first d-M-yyyy H:mm")
         .otherwise("timestamp not a real calendar minute")
     )
 

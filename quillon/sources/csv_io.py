@@ -18,7 +18,7 @@ NULL_TOKENS = ("", "NA")
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     """``(good rows typed by schema, quarantined rows as text with a reason)``."""
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.csv(path, header=True, schema=text_schema, quote='"', escape='"', mode="PERMISSIVE")
+    raw = spark.read.csv(path, header=True, schema=text_schema, quote='"', escape='"', mode="PERMISSIVE", multiLine=True)
     cleaned = raw.select(
         *[F.when(~F.col(f.name).isin(*NULL_TOKENS), F.col(f.name)).alias(f.name) for f in schema.fields]
     )
@@ -40,4 +40,6 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> tupl
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write with a header, quoting with doubled inner quotes; nulls become empty fields."""
-    df.write.mode("overwrite").csv(path, header=True, quote='"', escape='"')
+    df.write.mode("overwrite").csv(
+        path, header=True, quote='"', escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )

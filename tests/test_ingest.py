@@ -39,3 +39,13 @@ def test_csv_quarantines_type_failures(spark, tmp_path):
     rows = good.collect()
     assert len(rows) == 1 and rows[0]["name"] == 'Doe, Mr. "Jo" (x)' and rows[0]["age"] is None and rows[0]["cabin"] is None
     assert [r["reason"] for r in bad.collect()] == ["type mismatch: pclass"]
+
+
+def test_csv_keeps_blanks_and_line_breaks(spark, tmp_path):
+    from quillon.sources.csv_io import read_csv_typed, write_csv
+
+    rows = [(1, " padded "), (2, "two\nlines, \"quoted\"")]
+    frame = spark.createDataFrame(rows, "id int, name string")
+    write_csv(frame, str(tmp_path / "csv"))
+    good, bad = read_csv_typed(spark, str(tmp_path / "csv"), frame.schema)
+    assert sorted(map(tuple, good.collect())) == rows and bad.count() == 0
