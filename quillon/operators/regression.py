@@ -132,6 +132,17 @@ def fit_ols(df: DataFrame, y: str, xs: Sequence[str], *, weight: str | None = No
     return solve_gram(_unpack(values, k), int(row["_n"]), xs)
 
 
+def gram_matrices(df: DataFrame, key: str, y: str, xs: Sequence[str]) -> list[tuple]:
+    """``(key, rows, Gram matrix)`` of each value of ``key``, in its order.
+
+    The matrices come to the driver, so ``key`` must have few values, such as
+    calendar weeks.
+    """
+    k = len(xs) + 2
+    rows = df.groupBy(key).agg(*gram_aggregates(xs, y)).orderBy(key).collect()
+    return [(row[0], row[1], _unpack(row[2:], k)) for row in rows]
+
+
 def fit_ols_by_group(
     df: DataFrame, keys: Sequence[str], y: str, xs: Sequence[str], *, min_rows: int = 1
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillon.functions.calendar import calendar_columns
@@ -366,53 +366,47 @@ FROM e CROSS JOIN b LEFT JOIN c USING (bin)
 # --------------------------------------------------------------------------- smoothing
 
 
-# A local fit whose normalised moment determinant det / (S0 S2 S4) falls below
-# this is treated as singular: its intercept is an extrapolation dominated by
-# rounding (values of hundreds of mmol/L), so it is reported as null.
-SINGULAR_TOLERANCE = 1e-6
-
-
 def glucose_loess_trend(spark: SparkSession, tables_dir: str, bandwidth_hours: float = 12.0) -> DataFrame:
     """Local quadratic fit of each device's glucose at every whole hour of its span.
 
-    Each reading is copied to the grid hours within the bandwidth (a fixed
-    number, about ``2 * bandwidth``), tricube-weighted moments are summed per
-    ``(device, hour)`` with a map-side combine, and the 3x3 normal equations
-    are solved in closed form as column expressions.  A fit is null with fewer
-    than 3 distinct reading times or when it is numerically singular
-    (see ``SINGULAR_TOLERANCE``).
+    Readings are summed per device and minute, and each minute is copied to the
+    grid hours within the bandwidth (a fixed number, about ``2 * bandwidth``).
+    Time is centred on the weighted mean of a fit's readings before the normal
+    equations are solved, so readings close together but far from the grid hour
+    still give an exact fit.  Null with fewer than 3 distinct reading times.
     """
     from quillon.functions.calendar import epoch_seconds
 
     h = float(bandwidth_hours)
-    x = readings_r(spark, tables_dir).select(DEVICE, "ts", "g").where(F.col("g").isNotNull())
+    x = (
+        readings_r(spark, tables_dir).select(DEVICE, "ts", "g").where(F.col("g").isNotNull())
+        .groupBy(DEVICE, "ts").agg(F.count("g").alias("n"), F.sum("g").alias("sum_g"))
+    )
     hour = F.expr("INTERVAL 1 HOUR")
     reach = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(h * 3600))
-    first = F.date_trunc("hour", F.col("ts") - reach) + hour
-    last_c = F.col("ts") + reach
-    last = F.when(F.date_trunc("hour", last_c) == last_c, F.date_trunc("hour", last_c) - hour).otherwise(F.date_trunc("hour", last_c))
-    near = x.select(
-        DEVICE, "ts", "g",
-        F.explode(F.sequence(first.cast("timestamp_ntz"), last.cast("timestamp_ntz"), hour)).alias("t"),
-    )
-    # distance in bandwidths (|d| < 1): keeps the moment matrix well conditioned
+    first = F.date_trunc("hour", F.col("ts") - reach)
+    last = F.date_trunc("hour", F.col("ts") + reach)
+    near = x.select("*", F.explode(F.sequence(first.cast("timestamp_ntz"), last.cast("timestamp_ntz"), hour)).alias("t"))
+    # distance in bandwidths
     d = (epoch_seconds("ts") - epoch_seconds("t")) / F.lit(3600.0 * h)
-    w = F.pow(1 - F.pow(F.abs(d), 3), 3)
-    weighted = near.select(DEVICE, "t", "ts", "g", d.alias("d"), w.alias("w")).where(F.abs(F.col("d")) < 1)
-    dd, gg, ww = F.col("d"), F.col("g"), F.col("w")
-    moments = weighted.groupBy(DEVICE, "t").agg(
-        F.count(F.lit(1)).alias("n_used"),
-        F.count_distinct("ts").alias("_k"),
-        *[F.sum(ww * F.pow(dd, p)).alias(f"S{p}") for p in range(5)],
-        *[F.sum(ww * F.pow(dd, p) * gg).alias(f"T{p}") for p in range(3)],
+    near = near.withColumn("d", d).where(F.abs("d") < 1).withColumn("w", F.pow(1 - F.pow(F.abs("d"), 3), 3))
+    fit = Window.partitionBy(DEVICE, "t")
+    wn = F.col("w") * F.col("n")
+    centred = near.withColumn("mid", F.sum(wn * F.col("d")).over(fit) / F.sum(wn).over(fit)).withColumn("u", F.col("d") - F.col("mid"))
+    moments = centred.groupBy(DEVICE, "t").agg(
+        F.sum("n").alias("n_used"),
+        F.count(F.lit(1)).alias("times"),
+        F.first("mid").alias("mid"),
+        *[F.sum(wn * F.pow("u", F.lit(p))).alias(f"s{p}") for p in (0, 2, 3, 4)],
+        *[F.sum(F.col("w") * F.pow("u", F.lit(p)) * F.col("sum_g")).alias(f"t{p}") for p in range(3)],
+    )
+    # The first moment is zero, which leaves one division for each coefficient.
+    fitted = (
+        moments.withColumn("c", F.expr("try_divide(t2 - s2 * t0 / s0 - s3 * try_divide(t1, s2), s4 - s2 * s2 / s0 - s3 * try_divide(s3, s2))"))
+        .withColumn("b", F.expr("try_divide(t1 - s3 * c, s2)"))
+        .withColumn("a", F.expr("(t0 - s2 * c) / s0"))
+        .select(DEVICE, "t", "n_used", F.when(F.col("times") >= 3, F.expr("a - b * mid + c * mid * mid")).alias("smooth"))
     )
-    S = [F.col(f"S{p}") for p in range(5)]
-    T = [F.col(f"T{p}") for p in range(3)]
-    det = S[0] * (S[2] * S[4] - S[3] * S[3]) - S[1] * (S[1] * S[4] - S[3] * S[2]) + S[2] * (S[1] * S[3] - S[2] * S[2])
-    det_a = T[0] * (S[2] * S[4] - S[3] * S[3]) - S[1] * (T[1] * S[4] - S[3] * T[2]) + S[2] * (T[1] * S[3] - S[2] * T[2])
-    # numerically singular: determinant tiny next to the diagonal product
-    smooth = F.when((F.col("_k") >= 3) & (det > F.lit(SINGULAR_TOLERANCE) * S[0] * S[2] * S[4]), det_a / det)
-    fitted = moments.select(DEVICE, "t", "n_used", smooth.alias("smooth"))
 
     span = x.groupBy(DEVICE).agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     start = F.when(F.date_trunc("hour", "_lo") == F.col("_lo"), F.date_trunc("hour", "_lo")).otherwise(F.date_trunc("hour", "_lo") + hour)
@@ -431,13 +425,14 @@ grid AS (SELECT device_id, unnest(generate_series(
            date_trunc('hour', hi), INTERVAL 1 HOUR)) AS t FROM b),
 p AS (SELECT grid.device_id, grid.t, x.ts, x.g, date_diff('second', grid.t, x.ts) / 43200.0 AS d
       FROM grid JOIN x ON x.device_id = grid.device_id AND abs(date_diff('second', grid.t, x.ts)) < 43200),
-m AS (SELECT device_id, t, count(*) AS n_used, count(DISTINCT ts) AS k,
-        sum(w) s0, sum(w * d) s1, sum(w * d * d) s2, sum(w * d * d * d) s3, sum(w * d * d * d * d) s4,
-        sum(w * g) t0, sum(w * d * g) t1, sum(w * d * d * g) t2
-      FROM (SELECT *, pow(1 - pow(abs(d), 3), 3) AS w FROM p) GROUP BY ALL),
-s AS (SELECT *, s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2) AS det,
-        t0 * (s2 * s4 - s3 * s3) - s1 * (t1 * s4 - s3 * t2) + s2 * (t1 * s3 - s2 * t2) AS det_a FROM m)
-SELECT grid.device_id, grid.t, CAST(coalesce(n_used, 0) AS BIGINT) AS n_used,
-  CASE WHEN k >= 3 AND det > 1e-6 * s0 * s2 * s4 THEN det_a / det END AS smooth
-FROM grid LEFT JOIN s USING (device_id, t)
+w AS (SELECT *, pow(1 - pow(abs(d), 3), 3) AS w FROM p),
+u AS (SELECT *, d - mid AS u FROM (
+        SELECT *, sum(w * d) OVER (PARTITION BY device_id, t) / sum(w) OVER (PARTITION BY device_id, t) AS mid FROM w)),
+m AS (SELECT device_id, t, count(*) AS n_used, count(DISTINCT ts) AS k, any_value(mid) AS mid,
+        sum(w) s0, sum(w * u * u) s2, sum(w * u * u * u) s3, sum(w * u * u * u * u) s4,
+        sum(w * g) t0, sum(w * u * g) t1, sum(w * u * u * g) t2 FROM u GROUP BY ALL),
+c AS (SELECT *, (t2 - s2 * t0 / s0 - s3 * t1 / s2) / (s4 - s2 * s2 / s0 - s3 * s3 / s2) AS c FROM m WHERE k >= 3),
+s AS (SELECT device_id, t, (t0 - s2 * c) / s0 - (t1 - s3 * c) / s2 * mid + c * mid * mid AS smooth FROM c)
+SELECT grid.device_id, grid.t, CAST(coalesce(n_used, 0) AS BIGINT) AS n_used, smooth
+FROM grid LEFT JOIN m USING (device_id, t) LEFT JOIN s USING (device_id, t)
 """

@@ -20,14 +20,13 @@ and restarted at any point:
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillon.functions.numeric import nan_to_null
 from quillon.functions.timeparse import parse_day_first
 from quillon.plans.ingest import RAW_READINGS_SCHEMA
-from quillon.session import run_folder
+from quillon.session import hadoop_path, run_folder
 
 UPLOAD_COLUMNS = ["reading_id", "device_id", "device_timestamp", "historic_glucose_mmol_l", "scan_glucose_mmol_l", "uploaded_at"]
 
@@ -40,6 +39,14 @@ def upload_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str = "sensor_readings") -> DataFrame:
+    """Streaming read of the table ``name``, stored as one file or as a folder of part files."""
+    fs, table = hadoop_path(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if fs.getFileStatus(table).isDirectory():
+        return upload_stream(spark, table.toString())
+    return upload_stream(spark, tables_dir, table.getName())
+
+
 def _write_partition(df: DataFrame, target: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
@@ -51,11 +58,9 @@ def _write_partition(df: DataFrame, target: str, batch_id: int) -> None:
 
 
 def _stored(spark: SparkSession, target: str) -> DataFrame | None:
-    """The stored table, or None before the first batch has been written (works on any file system)."""
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException:
-        return None
+    """The stored table, or None before the first batch has been written."""
+    fs, table = hadoop_path(spark, target)
+    return spark.read.parquet(target) if fs.exists(table) else None
 
 
 def merge_uploads(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -88,7 +93,7 @@ def read_merged(spark: SparkSession, target: str) -> DataFrame:
 def reading_upload_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Readings table kept from the upload stream: each reading once, late and re-sent uploads included."""
     folder = output_dir or run_folder(spark, "reading_upload_stream")
-    stream = upload_stream(spark, tables_dir, "sensor_readings.parquet")
+    stream = table_stream(spark, tables_dir)
     merge_uploads(stream, folder + "/readings", folder + "/checkpoint")
     return read_merged(spark, folder + "/readings").select(*UPLOAD_COLUMNS)
 
@@ -146,7 +151,7 @@ def current_hourly(spark: SparkSession, target: str) -> DataFrame:
 def device_hourly_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hourly glucose count, mean, min and max per device, maintained from the upload stream."""
     folder = output_dir or run_folder(spark, "device_hourly_stream")
-    stream = upload_stream(spark, tables_dir, "sensor_readings.parquet")
+    stream = table_stream(spark, tables_dir)
     hourly_device_stream(stream, folder + "/hourly", folder + "/checkpoint")
     return current_hourly(spark, folder + "/hourly")
 

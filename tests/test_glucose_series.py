@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,23 @@ def test_quartiles_approx_rank_error(spark, small_dir):
             v = row[name]
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(vals) + 1
+
+
+def test_smoothed_values_match_numpy(spark, small_dir):
+    """Every grid hour with 3 or more reading times has the value of a local quadratic fit."""
+    readings = gs.readings_r(spark, small_dir).select("device_id", "ts", "g").where("g IS NOT NULL").toPandas()
+    by_device = {k: (v["ts"].to_numpy(), v["g"].to_numpy()) for k, v in readings.groupby("device_id")}
+    for row in gs.glucose_loess_trend(spark, small_dir).collect():
+        ts, g = by_device[row.device_id]
+        d = (ts - np.datetime64(row.t)) / np.timedelta64(1, "s") / 43200
+        near = np.abs(d) < 1
+        d, g = d[near], g[near]
+        assert row.n_used == len(d)
+        if len(set(d)) < 3:
+            assert row.smooth is None
+            continue
+        root, mid = np.sqrt((1 - np.abs(d) ** 3) ** 3), d.mean()
+        scale = np.abs(d - mid).max()
+        design = np.vander((d - mid) / scale, 3)
+        coef = np.linalg.lstsq(design * root[:, None], g * root, rcond=None)[0]
+        assert row.smooth == pytest.approx(np.polyval(coef, -mid / scale), rel=1e-5, abs=1e-5)

@@ -45,3 +45,10 @@ def test_restart_and_late_uploads_count_once(spark, odd_dir, tmp_path):
     merged = uploads.read_merged(spark, target)
     assert merged.count() == merged.select("reading_id").distinct().count() == raw.select("reading_id").distinct().count()
     assert_matches_sql(uploads.current_hourly(spark, hourly), odd_dir, uploads.HOURLY_DEVICE_SQL)
+
+
+def test_stream_jobs_read_a_folder_of_part_files(spark, odd_dir, tmp_path):
+    raw = spark.read.parquet(odd_dir + "/sensor_readings.parquet")
+    raw.repartition(5).write.parquet(str(tmp_path / "sensor_readings.parquet"))
+    assert_matches_sql(uploads.reading_upload_stream(spark, str(tmp_path)), odd_dir, uploads.UPLOADED_READINGS_SQL)
+    assert_matches_sql(uploads.device_hourly_stream(spark, str(tmp_path)), odd_dir, uploads.HOURLY_DEVICE_SQL)
