@@ -67,7 +67,8 @@ def sensor_export_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
         *[F.col(FLAG_PREFIX + name).alias(name) for name in FLAG_NAMES],
         "notes", "uploaded_at", F.to_date("ts").alias("reading_date"),
     )
-    typed.write.mode("overwrite").partitionBy("reading_date").parquet(folder + "/readings")
+    # Gather each date in few tasks, or every task would write a file for every date.
+    typed.hint("rebalance", "reading_date").write.mode("overwrite").partitionBy("reading_date").parquet(folder + "/readings")
     return spark.read.parquet(folder + "/readings").drop("reading_date")
 
 
