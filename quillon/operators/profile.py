@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillon.operators.quantiles import column_quantiles, group_quantiles
+
 
 def _long(agg_row_df: DataFrame, structs: list[Column]) -> DataFrame:
     return agg_row_df.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*")
@@ -90,16 +92,14 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
     return _long(agg, structs)
 
 
-def describe_numeric(df: DataFrame, cols: Sequence[str], *, approx: bool = False) -> DataFrame:
+def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample SD, min, interpolated quartiles and max of each column's non-null values."""
-    probs = [0.25, 0.5, 0.75]
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = F.percentile_approx(x, probs, 100_000) if approx else F.percentile(x, F.array(*[F.lit(p) for p in probs]))
         aggs += [
             F.count(x).alias(f"n_{i}"), F.avg(x).alias(f"m_{i}"), F.stddev_samp(x).alias(f"s_{i}"),
-            F.min(x).alias(f"lo_{i}"), q.alias(f"q_{i}"), F.max(x).alias(f"hi_{i}"),
+            F.min(x).alias(f"lo_{i}"), F.max(x).alias(f"hi_{i}"),
         ]
     agg = df.agg(*aggs)
     structs = [
@@ -109,14 +109,14 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], *, approx: bool = False
             F.col(f"m_{i}").alias("mean"),
             F.col(f"s_{i}").alias("std"),
             F.col(f"lo_{i}").alias("min"),
-            F.col(f"q_{i}")[0].alias("p25"),
-            F.col(f"q_{i}")[1].alias("p50"),
-            F.col(f"q_{i}")[2].alias("p75"),
             F.col(f"hi_{i}").alias("max"),
         )
         for i, c in enumerate(cols)
     ]
-    return _long(agg, structs)
+    quartiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(["p25", "p50", "p75"])]
+    return _long(agg, structs).join(column_quantiles(df, cols, [0.25, 0.5, 0.75]), "column_name", "left").select(
+        "column_name", "count", "mean", "std", "min", *quartiles, "max"
+    )
 
 
 def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -160,10 +160,10 @@ def box_stats(df: DataFrame, measures: Sequence[str], group: str) -> DataFrame:
         group,
         F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])).alias("_m"),
     ).select(group, "_m.*").where(F.col("v").isNotNull())
-    q = long.groupBy("measure", group).agg(F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
+    q = group_quantiles(long, ["measure", group], "v", [0.25, 0.5, 0.75])
     fences = q.select(
         "measure", group,
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+        F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3"),
     ).withColumn("_iqr", F.col("q3") - F.col("q1"))
     fences = fences.withColumn("_lo", F.col("q1") - 1.5 * F.col("_iqr")).withColumn("_hi", F.col("q3") + 1.5 * F.col("_iqr"))
     joined = long.join(fences, ["measure", group], "inner")

@@ -3,51 +3,30 @@
 A series is the rows sharing ``keys`` (none for a single series), ordered by
 ``order`` whose last column breaks ties uniquely.  Offsets count rows, not time.
 
-Spark evaluates ``Window.partitionBy(keys)`` in one task per key.  That is fine
-while every series fits one task, but a single hot series (a shared reader
-holding a third of all rows, or a table with no key at all) would put that
-share of the data into one task.  :func:`sequence` therefore measures the
-largest series first and picks one of two plans:
-
-* **one window** -- when every series has at most ``rows_per_task`` rows, one
-  shuffle by key computes position, size and all offsets together;
-* **chunked** -- otherwise each hot series is cut into time chunks at
-  approximate percentiles of its first order column.  Rows are numbered within
-  ``(key, chunk)`` and shifted by the sizes of the earlier chunks (a small
-  table), which gives exact positions.  Offsets are then taken in blocks of
-  consecutive positions, each block also receiving copies of the few rows it
-  needs from its neighbours, so every task holds at most about
-  ``rows_per_task`` rows.
-
-Both plans give identical results.
+``Window.partitionBy(keys)`` would put a whole series into one task, which fails
+for a shared reader holding a third of all rows and for a table without keys.
+Rows are range-partitioned by key and order instead, so a long series spreads over
+as many partitions as it needs:
+
+* each partition numbers its own sorted rows, and the result is written once;
+* one small row per series and partition says how many rows of the series lie in
+  earlier partitions, which turns the numbers into series positions;
+* offsets are taken in blocks of consecutive positions, each block also receiving
+  copies of the few rows it needs from its neighbours.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quillon.functions.calendar import epoch_seconds
+from quillon.session import stage_table
 
-DEFAULT_ROWS_PER_TASK = 1_000_000
-# Largest number of (hot series x chunk boundary) values shipped to every task.
-SPLIT_BROADCAST_BUDGET = 4_000_000
-PERCENTILE_ACCURACY = 10_000
-
-
-def _order_number(df: DataFrame, col: str) -> Column:
-    dtype = df.schema[col].dataType
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType, T.DateType)):
-        return epoch_seconds(F.col(col).cast("timestamp_ntz")).cast("double")
-    return F.col(col).cast("double")
-
-
-def _window(keys: Sequence[str], order: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+BLOCK_ROWS = 1_000_000
+# monotonically_increasing_id holds the partition above this bit and the row below it.
+PARTITION_BIT = 33
 
 
 def sequence(
@@ -58,99 +37,53 @@ def sequence(
     offsets: Mapping[str, tuple[str, int]] | None = None,
     position: str | None = "position",
     size: str | None = None,
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add series position, series size and row offsets to ``df``.
 
     ``offsets`` maps an output name to ``(column, k)``: the value of ``column``
     ``k`` rows earlier in the same series (``k > 0``, a lag) or ``-k`` rows
     later (``k < 0``, a lead); null past either end.  ``position`` is 1-based;
-    ``size`` (when named) is the number of rows of the series.
+    ``size`` (when named) is the number of rows of the series.  ``block_rows``
+    is the most positions of one series whose offsets one task takes.
     """
-    offsets = dict(offsets or {})
-    keys = list(keys)
-    order = list(order)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    largest = sizes.agg(F.max("_n")).first()[0] or 0
-    if largest <= rows_per_task:
-        return _one_window(df, keys, order, offsets, position, size)
-    return _chunked(df, keys, order, offsets, position, size, sizes, largest, rows_per_task)
-
-
-def _one_window(df, keys, order, offsets, position, size):
-    w = _window(keys, order)
-    cols = []
-    for name, (col, k) in offsets.items():
-        cols.append((F.lag(col, k) if k > 0 else F.lead(col, -k)).over(w).alias(name))
-    if position:
-        cols.append(F.row_number().over(w).cast("bigint").alias(position))
-    if size:
-        cols.append(F.count(F.lit(1)).over(Window.partitionBy(*keys)).alias(size))
-    return df.select("*", *cols)
-
-
-def _chunked(df, keys, order, offsets, position, size, sizes, largest, rows_per_task):
-    pos = "_pos"
-    n_chunks = math.ceil(largest / rows_per_task)
-    probes = [i / n_chunks for i in range(1, n_chunks)]
-    num = _order_number(df, order[0])
-    hot = sizes.where(F.col("_n") > rows_per_task)
-
-    if not keys:
-        splits = df.agg(F.percentile_approx(num, probes, PERCENTILE_ACCURACY)).first()[0]
-        split_col = F.array(*[F.lit(float(s)) for s in splits])
-        chunked = df.withColumn("_chunk", F.size(F.filter(split_col, lambda s: s < num)))
-        series_n = F.lit(largest)
-        offset_table = None
-    else:
-        n_hot = hot.count()
-        if n_hot * len(probes) > SPLIT_BROADCAST_BUDGET:
-            probes = [i / 256 for i in range(1, 256)]
-        hot_rows = df.join(F.broadcast(hot.select(*keys)), keys, "left_semi")
-        split_table = hot_rows.groupBy(*keys).agg(
-            F.percentile_approx(num, probes, PERCENTILE_ACCURACY).alias("_splits")
-        ).join(hot, keys)
-        chunked = df.join(F.broadcast(split_table), keys, "left").withColumn(
-            "_chunk",
-            F.coalesce(F.size(F.filter("_splits", lambda s: s < num)), F.lit(0)),
-        )
-        series_n = F.col("_n")
-        offset_table = True
-
-    w = _window(keys + ["_chunk"], order)
-    numbered = chunked.withColumn("_rn", F.row_number().over(w))
-    chunk_sizes = chunked.where(F.lit(True) if not keys else F.col("_splits").isNotNull())
-    chunk_sizes = chunk_sizes.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_cn"))
-    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunk_offsets = chunk_sizes.select(
-        *keys, "_chunk", F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_off")
-    )
-    numbered = numbered.join(F.broadcast(chunk_offsets), keys + ["_chunk"], "left")
-    if offset_table:
-        n_expr = F.coalesce(series_n, F.count(F.lit(1)).over(Window.partitionBy(*keys, "_chunk")))
-    else:
-        n_expr = series_n
-    numbered = numbered.select(
-        *df.columns,
-        (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_rn")).cast("bigint").alias(pos),
-        n_expr.cast("bigint").alias("_size"),
-    )
-
+    sort = [F.col(c).asc_nulls_last() for c in [*keys, *order]]
+    ranged = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    rows = stage_table(ranged.withColumn("_at", F.monotonically_increasing_id()), "series-rows")
+    numbered = _series_positions(rows, list(keys))
     if offsets:
-        numbered = _offsets_in_blocks(numbered, keys, pos, offsets, rows_per_task)
-    out = numbered
+        numbered = _offsets_in_blocks(numbered, list(keys), offsets, block_rows)
+    added = [F.col(c) for c in offsets or ()]
     if position:
-        out = out.withColumnRenamed(pos, position)
-    else:
-        out = out.drop(pos)
+        added.append(F.col("_pos").alias(position))
     if size:
-        out = out.withColumnRenamed("_size", size)
-    else:
-        out = out.drop("_size")
-    return out
+        added.append(F.col("_size").alias(size))
+    return numbered.select(*df.columns, *added)
+
+
+def _series_positions(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with ``_pos`` and ``_size``, from the numbers ``_at`` given within partitions."""
+    rows = rows.withColumn("_part", F.shiftright("_at", PARTITION_BIT))
+    runs = rows.groupBy("_part", *keys).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    series = Window.partitionBy(*keys)
+    earlier = series.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(
+        F.col("_part").alias("_run"),
+        *[F.col(c).alias(f"_run_{c}") for c in keys],
+        (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+        F.sum("_n").over(series).alias("_size"),
+    )
+    same = F.col("_part") == F.col("_run")
+    for c in keys:
+        same = same & F.col(c).eqNullSafe(F.col(f"_run_{c}"))
+    if not keys:  # one row for each partition
+        runs = F.broadcast(runs)
+    return rows.join(runs, same).withColumn("_pos", F.col("_at") + F.col("_shift"))
 
 
-def _offsets_in_blocks(df, keys, pos, offsets, block_rows):
+def _offsets_in_blocks(
+    df: DataFrame, keys: list[str], offsets: Mapping[str, tuple[str, int]], block_rows: int
+) -> DataFrame:
     """Take row offsets within blocks of consecutive positions.
 
     A block needs the last ``max lag`` rows of the block before it and the first
@@ -160,20 +93,14 @@ def _offsets_in_blocks(df, keys, pos, offsets, block_rows):
     max_lag = max([k for _, k in offsets.values() if k > 0], default=0)
     max_lead = max([-k for _, k in offsets.values() if k < 0], default=0)
     block_rows = max(block_rows, max_lag + max_lead + 1)
-    idx = F.col(pos) - 1
-    block = F.floor(idx / block_rows).cast("bigint")
-    within = idx - block * block_rows
-    copies = [F.struct(block.alias("_blk"), F.lit(False).alias("_halo"))]
-    if max_lag:
-        copies.append(
-            F.when(within >= block_rows - max_lag, F.struct((block + 1).alias("_blk"), F.lit(True).alias("_halo")))
-        )
-    if max_lead:
-        copies.append(
-            F.when(within < max_lead, F.struct((block - 1).alias("_blk"), F.lit(True).alias("_halo")))
-        )
-    exploded = df.select("*", F.explode(F.filter(F.array(*copies), lambda s: s.isNotNull())).alias("_copy"))
-    exploded = exploded.select("*", "_copy._blk", "_copy._halo").drop("_copy")
-    w = Window.partitionBy(*keys, "_blk").orderBy(pos)
-    cols = [(F.lag(c, k) if k > 0 else F.lead(c, -k)).over(w).alias(name) for name, (c, k) in offsets.items()]
-    return exploded.select("*", *cols).where(~F.col("_halo")).drop("_blk", "_halo")
+    block = F.floor((F.col("_pos") - 1) / block_rows)
+    within = (F.col("_pos") - 1) % block_rows
+    blocks = F.array(
+        block,
+        F.when(within >= block_rows - max_lag, block + 1),
+        F.when(within < max_lead, block - 1),
+    )
+    copies = df.select("*", block.alias("_own"), F.explode(F.array_compact(blocks)).alias("_block"))
+    w = Window.partitionBy(*keys, "_block").orderBy("_pos")
+    taken = [(F.lag(c, k) if k > 0 else F.lead(c, -k)).over(w).alias(name) for name, (c, k) in offsets.items()]
+    return copies.select("*", *taken).where("_block = _own")

@@ -51,7 +51,7 @@ def glucose_fit_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _lag4_rows(spark, tables_dir)
     fit = fit_ols(rows, "g", ["lag_4"])
     resid = rows.select("reading_id", (F.col("g") - fit.prediction()).alias("resid"))
-    q = exact_quantiles(resid, "resid", [0.0, 0.25, 0.5, 0.75, 1.0], tie="reading_id")
+    q = exact_quantiles(resid, "resid", [0.0, 0.25, 0.5, 0.75, 1.0])
     n = fit.n
     r2 = fit.r2
     adj = 1 - (1 - r2) * (n - 1) / (n - 2) if r2 is not None and n > 2 else None

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quillon.operators.sequence import sequence
@@ -40,16 +41,22 @@ def test_job_matches_sql(spark, request, which, job, sql):
     assert_matches_sql(job(spark, d), d, sql)
 
 
-def test_chunked_plan_equals_one_window(spark, odd_dir):
-    """Forcing tiny tasks (every series is 'hot') gives the same positions and offsets."""
+def test_series_over_many_partitions_equal_plain_windows(spark, odd_dir):
+    """Series cut into many partitions and blocks give the positions and offsets of a plain window."""
     r = gs.readings_r(spark, odd_dir).select("reading_id", "device_id", "ts", "g")
     offsets = {"lag4": ("g", 4), "lag16": ("g", 16), "lead12": ("g", -12)}
     cols = ["reading_id", "position", "n", "lag4", "lag16", "lead12"]
-    one = sequence(r, ["device_id"], ["ts", "reading_id"], offsets=offsets, size="n").select(cols)
-    chunked = sequence(r, ["device_id"], ["ts", "reading_id"], offsets=offsets, size="n", rows_per_task=300).select(cols)
+
+    def plain(keys, lags):
+        w = Window.partitionBy(*keys).orderBy("ts", "reading_id")
+        taken = [(F.lag("g", k) if k > 0 else F.lead("g", -k)).over(w).alias(c) for c, (_, k) in lags.items()]
+        return r.select("*", F.row_number().over(w).alias("position"), F.count("*").over(Window.partitionBy(*keys)).alias("n"), *taken)
+
+    one = plain(["device_id"], offsets).select(cols)
+    chunked = sequence(r, ["device_id"], ["ts", "reading_id"], offsets=offsets, size="n", block_rows=300).select(cols)
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, chunked.collect()))
-    glob1 = sequence(r, [], ["ts", "reading_id"], offsets={"lag4": ("g", 4)}).select("reading_id", "position", "lag4")
-    glob2 = sequence(r, [], ["ts", "reading_id"], offsets={"lag4": ("g", 4)}, rows_per_task=1000).select("reading_id", "position", "lag4")
+    glob1 = plain([], {"lag4": ("g", 4)}).select("reading_id", "position", "lag4")
+    glob2 = sequence(r, [], ["ts", "reading_id"], offsets={"lag4": ("g", 4)}, block_rows=1000).select("reading_id", "position", "lag4")
     assert sorted(map(tuple, glob1.collect())) == sorted(map(tuple, glob2.collect()))
 
 
