@@ -11,6 +11,8 @@ from quillon.session import stage_table
 from quillon.sources.tables import read_table
 
 MIN_NEAR_WORDS = 8
+# A line is frequent above this share of all lines, so there are at most 1000 frequent ones.
+FREQUENT_SHARE = 0.001
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -122,12 +124,19 @@ def repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> Dat
     found = _lines(texts).select(_line_id().alias("line_id"), "occ", "n_words", F.when(F.col("n_words") >= min_near_words, _halves()).alias("halves"))
     lines = stage_table(found, "lines")
     distinct = stage_table(
-        lines.groupBy("line_id").agg(F.min("occ").alias("occ"), F.first("n_words").alias("n_words"), F.first("halves").alias("halves")),
+        lines.groupBy("line_id").agg(
+            F.min("occ").alias("occ"), F.count("*").alias("n"), F.first("n_words").alias("n_words"), F.first("halves").alias("halves")
+        ),
         "distinct-lines",
     )
     near = _near_repeats(distinct, texts, min_near_words).withColumn("near", F.lit(True))
-    firsts = distinct.select("line_id", F.col("occ").alias("first_occ")).join(near, "line_id", "left")
-    again = lines.join(firsts, "line_id").filter("near or occ != first_occ")
+    firsts = distinct.select("line_id", "n", F.col("occ").alias("first_occ")).join(near, "line_id", "left")
+    firsts = stage_table(firsts.filter("near or n > 1"), "repeated-lines")
+    # The copies of a frequent line stay where they are; only those of the others are shuffled.
+    frequent = F.col("n") > FREQUENT_SHARE * (distinct.agg(F.sum("n")).first()[0] or 0)
+    common, places = F.broadcast(firsts.filter(frequent)), lines.select("line_id", "occ")
+    others = places.join(common.select("line_id"), "line_id", "left_anti").join(firsts.filter(~frequent), "line_id")
+    again = places.join(common, "line_id").unionByName(others).filter("near or occ != first_occ")
     return again.groupBy("occ.doc_id").agg(F.array_sort(F.collect_set("occ.line_no")).alias("line_nos"))
 
 

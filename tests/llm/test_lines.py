@@ -51,3 +51,9 @@ def test_texts_lose_repeated_lines_alone(spark):
             assert texts[i] == "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone.get(i, []))
     assert texts[1] is None
     assert remove_repeated_lines(docs.filter(F.lit(False))).count() == 0
+
+
+def test_rare_and_frequent_repeats_among_many_lines(spark):
+    """One line in every document, and lines that only two of 2,500 share."""
+    rows = [(i, "\n".join(["in every text", *(f"line {(i * 50 + k) % 2400}" for k in range(50))])) for i in range(50)]
+    assert {r.doc_id: r.line_nos for r in repeated_lines(table(spark, rows)).collect()} == brute(rows)
