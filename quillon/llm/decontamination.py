@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -140,41 +141,95 @@ def _scan(index, keep_text: bool):
     return scan
 
 
+def _cut_out(text: bytes, hit: np.ndarray) -> bytes:
+    """``text`` without the words that ``hit`` marks and what stands between neighbours among them."""
+    spans, kept, at = [m.span() for m in _WORD.finditer(text)], [], 0
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.view(np.int8), [0]))))
+    for first, end in edges.reshape(-1, 2).tolist():
+        kept.append(text[at : spans[first][0]])
+        at = spans[end - 1][1]
+    return b"".join([*kept, text[at:]])
+
+
 def _without_passages(text: bytes | None, index: PassageIndex) -> bytes | None:
     """``text`` without words in benchmark windows; repeated, as a cut may join words into a new window."""
     while text:
         hit, _ = index.find(terms(text))
         if not hit.any():
             break
-        spans, kept, at = [m.span() for m in _WORD.finditer(text)], [], 0
-        edges = np.flatnonzero(np.diff(np.concatenate(([0], hit.view(np.int8), [0]))))
-        for first, end in edges.reshape(-1, 2).tolist():
-            kept.append(text[at : spans[first][0]])
-            at = spans[end - 1][1]
-        text = b"".join([*kept, text[at:]])
+        text = _cut_out(text, hit)
     return text
 
 
 def remove_passages(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
-    """``docs`` with benchmark passages cut out of ``text``; all rows and other columns stay as they are."""
+    """``docs`` with benchmark passages cut out of ``text``; all rows and other columns stay as they are.
+
+    The index is broadcast in blocks of bounded size.  With several blocks, the words
+    that any of them finds are marked on the same text before they are cut, so the
+    result doesn't depend on the blocks.  Texts that were cut are looked at again by
+    every block, as a cut may join words into a new window.
+    """
     prepare(docs.sparkSession)
-    for block in _blocks(benchmark, block_bytes):
-        docs = docs.mapInArrow(_cut(_index(block, window_words)), docs.schema)
-    return docs
+    indexes = [_index(block, window_words) for block in _blocks(benchmark, block_bytes)]
+    if len(indexes) == 1:
+        return docs.mapInArrow(_cut(indexes[0]), docs.schema)
+
+    hits = max(docs.columns, key=len) + "_hits"  # longer than any other name, so it is free
+    unmarked = F.array().cast("array<int>")
+    left, clean = docs.withColumn(hits, unmarked), []
+    while True:
+        for index in indexes:
+            left = stage_table(left.mapInArrow(_mark(index), left.schema), "benchmark-removal")
+        clean.append(left.filter(F.size(hits) == 0).drop(hits))
+        left = left.filter(F.size(hits) > 0)
+        if left.isEmpty():
+            return reduce(DataFrame.union, clean)
+        left = left.mapInArrow(_cut_marked, left.schema).withColumn(hits, unmarked)
+
+
+def _texts(b: pa.RecordBatch) -> list[bytes | None]:
+    return b.column("text").cast(pa.binary()).to_pylist()
+
+
+def _with_texts(b: pa.RecordBatch, texts: list[bytes | None]) -> pa.RecordBatch:
+    at = b.schema.get_field_index("text")
+    return b.set_column(at, b.schema.field(at), pa.array(texts, pa.binary()).cast(b.schema.field(at).type))
 
 
 def _cut(index):
     def cut(batches):
         for b in batches:
-            at = b.schema.get_field_index("text")
-            texts = [_without_passages(t, index.value) for t in b.column(at).cast(pa.binary()).to_pylist()]
-            yield b.set_column(at, b.schema.field(at), pa.array(texts, pa.binary()).cast(b.schema.field(at).type))
+            yield _with_texts(b, [_without_passages(t, index.value) for t in _texts(b)])
 
     return cut
 
 
+def _mark(index):
+    """Add the words in windows of ``index`` to the hits in the last column."""
+
+    def mark(batches):
+        for b in batches:
+            at = b.num_columns - 1
+            found = [np.flatnonzero(index.value.find(terms(t))[0]).tolist() for t in _texts(b)]
+            hits = [sorted({*old, *new}) for old, new in zip(b.column(at).to_pylist(), found)]
+            yield b.set_column(at, b.schema.field(at), pa.array(hits, b.schema.field(at).type))
+
+    return mark
+
+
+def _cut_marked(batches):
+    """Cut the words that the last column lists."""
+    for b in batches:
+        texts = []
+        for text, hits in zip(_texts(b), b.column(b.num_columns - 1).to_pylist()):
+            hit = np.zeros(len(terms(text)), bool)
+            hit[hits] = True
+            texts.append(_cut_out(text, hit))
+        yield _with_texts(b, texts)
+
+
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark passages in every document: how many words they cover and which items they come from."""
     found = find_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))

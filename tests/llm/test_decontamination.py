@@ -42,6 +42,21 @@ def test_removal_leaves_no_window_and_spares_clean_texts(spark):
     assert find_passages(after, benchmark).filter(F.size("hits") > 0).count() == 0
 
 
+def test_removal_does_not_depend_on_blocks(spark):
+    """Items that hold another item and a few words more, and windows that only a cut joins."""
+    items, rows = [], []
+    for k in range(0, 80, 10):
+        passage, question, split = prose(100 + k, 30), prose(101 + k, 6), prose(102 + k, 12).split(" ")
+        items += [(k, passage), (k + 1, f"{passage} {question}"), (k + 2, " ".join(split))]
+        rows += [(k, f"Start, {passage} {question} end."), (k + 1, " ".join(["Start,", *split[:6], passage, *split[6:], "end."]))]
+    docs, benchmark = table(spark, [*rows, (100, None), (101, "clean")]), spark.createDataFrame(items, "item_id long, text string")
+    want = {**{i: "Start,  end." for i, _ in rows}, 100: None, 101: "clean"}
+    for block_bytes in (100_000, 1500):  # in one block, and in several
+        after = remove_passages(docs, benchmark, block_bytes=block_bytes)
+        assert after.columns == docs.columns
+        assert sorted((r.doc_id, r.text) for r in after.collect()) == sorted(want.items())
+
+
 def test_empty_tables(spark):
     docs, none = table(spark, [(1, "a b")]), spark.createDataFrame([], "item_id long, text string")
     assert [tuple(r) for r in find_passages(docs, none).collect()] == [(1, 2, [], [])]
