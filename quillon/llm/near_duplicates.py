@@ -9,6 +9,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quillon.llm.batches import prepare, text_bytes
 from quillon.llm.components import components
@@ -44,13 +45,14 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     without words has fingerprint 0.
     """
     prepare(docs.sparkSession)
+    texts = text_bytes(docs)
 
     def digest(batches):
         for b in batches:
             fps = [_fingerprint(t, shingle_words) for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(fps, pa.int64())], ["doc_id", "fp"])
 
-    return text_bytes(docs).mapInArrow(digest, "doc_id long, fp long")
+    return texts.mapInArrow(digest, StructType([texts.schema["doc_id"], StructField("fp", LongType())]))
 
 
 def _flips(bits: int) -> list[int]:
@@ -115,6 +117,18 @@ def links(fps: DataFrame, max_bits: int = 2, segments: int = SEGMENTS) -> DataFr
     return pairs.filter(F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_bits)
 
 
+def _group_names(fps: DataFrame, max_bits: int) -> DataFrame:
+    """Rows ``(fp, component_id)``: the least ``doc_id`` in the group of every fingerprint."""
+    nodes = fps.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    linked = components(links(nodes.select("fp"), max_bits))
+    named = nodes.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp")
+    )
+    named = stage_table(named, "fingerprint-groups")
+    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return named.join(names, "component").select("fp", "component_id")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Rows ``(doc_id, fp, component_id)``: one for each row of ``docs``.
 
@@ -125,14 +139,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     names a group that has another document.
     """
     fps = stage_table(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = fps.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    linked = components(links(nodes.select("fp"), max_bits))
-    named = nodes.join(linked.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp")
-    )
-    named = stage_table(named, "fingerprint-groups")
-    names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return fps.join(named.join(names, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return fps.join(_group_names(fps, max_bits), "fp").select("doc_id", "fp", "component_id")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +149,15 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names its group; the other near copies go."""
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    copies = groups.filter("doc_id != component_id").select(F.col("doc_id").alias("copy_id")).distinct()
-    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
+    """One row of ``docs`` for each group of near copies: the one with the least ``doc_id``.
+
+    Rows are told apart by ``doc_id`` and text, so a ``doc_id`` with several texts can
+    stay in several groups.  Rows without a ``doc_id`` stay only if their group has no other.
+    """
+    row = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    fps = stage_table(fingerprints(docs.select(row.alias("doc_id"), "text"), shingle_words), "fingerprints")
+    chosen = _group_names(fps, max_bits).select("component_id").distinct()
+    kept = docs.join(chosen, row == chosen["component_id"], "left_semi")
+    # Only a table that repeats rows needs its texts shuffled to leave one of each.
+    repeated = fps.groupBy("doc_id").count().filter("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quillon.llm import near_duplicates as near
 from quillon.llm.components import components
-from tests.llm.corpus import lower_ascii, odd_rows, table, words
+from tests.llm.corpus import lower_ascii, odd_rows, prose, table, words
 
 
 def brute_fingerprint(text):
@@ -71,3 +71,11 @@ def test_one_of_each_group_stays(spark):
     assert {r.doc_id for r in kept.collect()} == set(groups.values())
     assert near.near_duplicate_groups(docs.filter(F.lit(False))).count() == 0
     assert near.keep_one_of_each_group(table(spark, [(None, "a b c"), (None, None)])).count() == 2
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    """Repeated rows, copies without an id, and one id with two texts that both have copies."""
+    a, b, c, d = (prose(seed, 40) for seed in (31, 32, 33, 34))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (None, c), (7, c), (3, d), (5, d), (5, prose(35, 40)), (6, prose(35, 40)), (None, a)]
+    kept = near.keep_one_of_each_group(table(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (None, b), (7, c), (3, d), (5, prose(35, 40))], key=str)
