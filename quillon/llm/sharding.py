@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -34,18 +35,42 @@ def _splitters(rows: DataFrame, total: int, ranges: int) -> np.ndarray:
     return np.unique(sample.key.to_numpy(np.int64)[at])
 
 
+def _deal(cells: list, shards: int, share: float) -> list[tuple[int, int, int, int]]:
+    """``(range, part, shard, first slot)`` of every cell; a range is dealt whole if a shard has room for it."""
+    ranges = defaultdict(list)
+    for cell in sorted(cells, key=lambda c: (c.range, c.part)):
+        ranges[cell.range].append(cell)
+    queue = [(-sum(c.bytes for c in parts), number, 0, parts) for number, parts in ranges.items()]
+    heapq.heapify(queue)
+    lightest, slots, dealt = [(0, s) for s in range(shards)], [0] * shards, []
+    while queue:
+        size, number, _, parts = heapq.heappop(queue)
+        filled, shard = lightest[0]
+        if len(parts) > 1 and filled - size > share:
+            for c in parts:
+                heapq.heappush(queue, (-c.bytes, number, c.part, [c]))
+            continue
+        heapq.heapreplace(lightest, (filled - size, shard))
+        for c in parts:
+            dealt.append((number, c.part, shard, slots[shard]))
+            slots[shard] += c.rows
+    return dealt
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS, ranges_per_shard: int = RANGES_PER_SHARD) -> DataFrame:
     """Rows ``(doc_id, size, text_crc32, shard, slot)``: one for each row of ``docs``.
 
     Shards have nearly equal bytes.  ``size`` is the bytes of the text (none if null)
     and 8 for the row.  ``slot`` counts the rows of a shard from 0.
 
-    The key is a hash of the text, so equal texts lie in one range and share a shard.
-    A size-weighted sample of keys gives the ranges' boundaries.  A range that comes
-    out more than twice too large, as one with a very common text does, is cut by
-    ``doc_id``.  The largest ranges are dealt first, each to the shard with the fewest
-    bytes.  Only the sample and the ranges' totals come to the driver; their number is
-    set by ``shards * ranges_per_shard``, not by the data.
+    Equal texts share a shard, unless their bytes no longer fit into the emptiest one.
+    The key is a hash of the text.  A size-weighted sample of keys gives boundaries of
+    ranges with about equal bytes.  A text whose copies hold more than a range's share
+    is a range of its own, in parts by ``doc_id``.  The largest ranges are dealt first,
+    each to the shard with the fewest bytes; one that would fill a shard beyond its
+    share is dealt in parts.  Only the sample, the keys of such texts and the ranges'
+    totals come to the driver; their number is set by ``shards * ranges_per_shard``, not
+    by the data.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = docs.select(
@@ -59,21 +84,15 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, ranges_per_shard: int =
     def range_of(keys: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(splitters.value, keys.to_numpy(), side="right").astype(np.int32))
 
-    ranged = rows.withColumn("range", range_of("key"))
     target = max(1, total // ranges)
-    full = ranged.groupBy("range").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > 2 * target)
-    parts = full.select("range", F.ceil(F.col("bytes") / target).alias("parts"))
+    large = rows.groupBy("key").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > target).collect()
+    own = [(r.key, ranges + n, -(-r.bytes // target)) for n, r in enumerate(sorted(large))]
+    # Fewer texts than ranges can be that large, so the joined tables are small.
+    owned = rows.join(F.broadcast(rows.sparkSession.createDataFrame(own, "key long, own int, parts int")), "key", "left")
     part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0)).cast("int")
-    # There is a row for each range at most, so the joined tables are small.
-    cells = ranged.join(F.broadcast(parts), "range", "left").withColumn("part", part).drop("parts")
+    cells = owned.withColumns({"range": F.coalesce("own", range_of("key")), "part": part}).drop("own", "parts")
     sizes = cells.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).collect()
-
-    lightest, slots, dealt = [(0, s) for s in range(shards)], [0] * shards, []
-    for cell in sorted(sizes, key=lambda c: (-c.bytes, c.range, c.part)):
-        filled, shard = lightest[0]
-        heapq.heapreplace(lightest, (filled + cell.bytes, shard))
-        dealt.append((cell.range, cell.part, shard, slots[shard]))
-        slots[shard] += cell.rows
+    dealt = _deal(sizes, shards, total / shards)
     places = rows.sparkSession.createDataFrame(dealt, "range int, part int, shard int, first_slot long")
     order = Window.partitionBy("range", "part").orderBy("doc_id", "key")
     return cells.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(places), ["range", "part"]).select(
