@@ -37,9 +37,11 @@ def _halves() -> Column:
     return F.array_distinct(F.array(*sides))
 
 
-def _variants(lines: DataFrame) -> DataFrame:
+def _variants(lines: DataFrame, min_words: int) -> DataFrame:
     """The deletion neighbourhood: a row for each line as it is (``gap`` 0) and without each word.
 
+    Of a line with less than ``min_words`` words, only the row as it is can matter.
+
     A variant's key adds up the hashes of its neighbouring word pairs.  Leaving a
     word out changes three pairs, so a line of any length costs one step a word.
     """
@@ -59,7 +61,7 @@ def _variants(lines: DataFrame) -> DataFrame:
 
     whole = F.array(F.struct(F.lit(0).alias("gap"), F.xxhash64("high", "low").alias("key")))
     every = F.concat(whole, F.transform(F.sequence(F.lit(1), F.size("w") - 2), without))
-    return sums.select("occ", F.inline(every))
+    return sums.select("occ", F.inline(F.when(F.size("w") - 2 >= min_words, every).otherwise(whole)))
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -71,8 +73,9 @@ def _one_word_apart(a: Column, b: Column) -> Column:
 
 
 def _near_repeats(distinct: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
-    """``line_id`` of the lines that have an earlier line one word apart."""
-    long_lines = distinct.filter(F.col("n_words") >= min_words)
+    """``line_id`` of the lines of ``min_words`` words or more that have an earlier line one word apart."""
+    # A line one word too short to go itself can still be the earlier one.
+    long_lines = distinct.filter(F.col("n_words") >= min_words - 1)
     halves = long_lines.select("line_id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
     close = halves.join(shared, "half", "left_semi").select("line_id").distinct()
@@ -84,7 +87,7 @@ def _near_repeats(distinct: DataFrame, texts: DataFrame, min_words: int) -> Data
     lines = stage_table(chosen.select(_line_id().alias("line_id"), "occ", "line"), "close-lines")
 
     # Few variants meet another line's; the others go before anything else is done.
-    variants, number = _variants(lines), F.xxhash64("occ")
+    variants, number = _variants(lines, min_words), F.xxhash64("occ")
     shared = variants.groupBy("key").agg(F.min(number).alias("a"), F.max(number).alias("b")).filter("a < b")
     met = stage_table(variants.join(shared, "key", "left_semi"), "shared-variants")
     whole, cut, first = met.filter("gap = 0"), met.filter("gap > 0"), F.min("occ").alias("other")
@@ -100,7 +103,8 @@ def _near_repeats(distinct: DataFrame, texts: DataFrame, min_words: int) -> Data
     own = lines.dropDuplicates(["occ"])
     others = own.select(F.col("occ").alias("other"), F.col("line").alias("other_line"))
     both = earlier.join(own, "occ").join(others, "other")
-    return both.filter(_one_word_apart(F.split("line", " "), F.split("other_line", " "))).select("line_id").distinct()
+    words = F.split("line", " ")
+    return both.filter((F.size(words) >= min_words) & _one_word_apart(words, F.split("other_line", " "))).select("line_id").distinct()
 
 
 def _line_id() -> Column:
@@ -113,15 +117,15 @@ def repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> Dat
     A line goes if an equal line starts earlier, in a document with a smaller
     ``doc_id`` or further up in the same one.  It also goes if a line one word apart
     starts earlier (a word replaced, added or removed) and it has ``min_near_words``
-    words or more.  Words are separated by single spaces.  Blank lines stay.
-    Documents without such lines have no row.
+    words or more; the earlier line may have one less.  Words are separated by single
+    spaces.  Blank lines stay.  Documents without such lines have no row.
 
     Only lines that share a half with another line are put into the deletion
     neighbourhood.  Lines that meet there are compared with the earliest one, never
     with each other, and each match is verified on the words.
     """
     texts = docs.select(F.col("doc_id").alias("id"), "text").filter("text is not null")
-    found = _lines(texts).select(_line_id().alias("line_id"), "occ", "n_words", F.when(F.col("n_words") >= min_near_words, _halves()).alias("halves"))
+    found = _lines(texts).select(_line_id().alias("line_id"), "occ", "n_words", F.when(F.col("n_words") >= min_near_words - 1, _halves()).alias("halves"))
     lines = stage_table(found, "lines")
     distinct = stage_table(
         lines.groupBy("line_id").agg(

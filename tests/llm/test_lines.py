@@ -21,7 +21,7 @@ def brute(rows, min_words=8):
     for k, (i, n, line) in enumerate(lines):
         words = line.split(" ")
         for _, _, other in lines[:k]:
-            near = len(words) >= min_words and abs(other.count(" ") + 1 - len(words)) <= 1 and other.count(" ") + 1 >= min_words
+            near = len(words) >= min_words and abs(other.count(" ") + 1 - len(words)) <= 1
             if other == line or near and distance(words, other.split(" ")) <= 1:
                 out.setdefault(i, set()).add(n)
                 break
@@ -40,6 +40,12 @@ def test_repeats_match_brute_force(spark):
     assert {r.doc_id: r.line_nos for r in repeated_lines(table(spark, rows)).collect()} == brute(rows)
 
 
+def test_earlier_line_may_be_one_word_shorter_than_the_limit(spark):
+    seven = "a b c d e f g"
+    rows = [(1, seven), (2, "a b c d new e f g"), (3, "a b c d e f new"), (4, "k l m n o p q r"), (5, "k l m n o p q")]
+    assert {r.doc_id: r.line_nos for r in repeated_lines(table(spark, rows)).collect()} == {2: [0]} == brute(rows)
+
+
 def test_texts_lose_repeated_lines_alone(spark):
     rows = odd_rows() + edited_rows() + [(None, "short line\nlast")]
     docs = table(spark, rows)
