@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import heapq
+from operator import mul
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quillon.llm.batches import prepare
@@ -14,19 +17,29 @@ from quillon.sources.tables import read_table
 SCALE = 256
 BLOCK_ROWS = 8192
 QUERIES_AT_ONCE = 4096
-LARGEST = 2**31 - 1
+# Of vectors with components up to this, and up to 32,768 of them, every score fits a long.
+LARGEST = 2**24 - 1
 _NAMES = ["ids", "dims", "low", "bits", "slices"]
 
 
+def _all_components(test) -> Column:
+    """Whether a vector has an id and components, and all of them pass ``test``; a null doesn't."""
+    passes = lambda x: F.coalesce(test(x.cast("double")), F.lit(False))
+    return F.col("vec_id").isNotNull() & F.coalesce(F.size("embedding") > 0, F.lit(False)) & F.coalesce(F.forall("embedding", passes), F.lit(False))
+
+
+def _indexable() -> Column:
+    return _all_components(lambda x: ~F.isnan(x) & (F.abs(SCALE * x) <= LARGEST))
+
+
 def quantise(vectors: DataFrame) -> DataFrame:
-    """``vec_id`` and ``v``, the components as ``floor(256 * x)``.
+    """``vec_id`` and ``v``, the components as ``floor(256 * x)``, of the vectors that the index takes.
 
     Vectors that are null, empty or hold a null or non-finite component are left out,
-    and so are those with a component beyond 32 bits, whose scores might not fit.
+    and so are those with a very large component, which ``nearest`` compares without the index.
     """
     scaled = F.transform("embedding", lambda x: F.floor(SCALE * x.cast("double")))
-    fits = lambda x: F.coalesce(~F.isnan(x) & (F.abs(SCALE * x.cast("double")) <= LARGEST), F.lit(False))
-    return vectors.filter(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & F.forall("embedding", fits)).select("vec_id", scaled.alias("v"))
+    return vectors.filter(_indexable()).select("vec_id", scaled.alias("v"))
 
 
 def _slice_block(table: pa.Table) -> pa.Table:
@@ -167,7 +180,61 @@ def _search(queries, k: int):
     return find
 
 
+def _exact(vector: list[float]) -> list[int]:
+    """``floor(256 * x)`` of components of any size."""
+    return [SCALE * a // b for a, b in map(float.as_integer_ratio, vector)]
+
+
+def _compare(queries, k: int):
+    """The ``k`` best of every batch for each query, by products of whole numbers without a size limit.
+
+    A score that no long can hold is null.  ``beyond`` has its sign, and ``size`` its
+    value as bytes that sort like the number.
+    """
+
+    def find(batches):
+        for b in batches:
+            known = [(i, _exact(v)) for i, v in zip(b.column("vec_id").to_pylist(), b.column("x").to_pylist())]
+            rows = []
+            for query_id, query in queries.value:
+                scores = ((-sum(map(mul, query, v)), i) for i, v in known if i != query_id and len(v) == len(query))
+                for negative, i in heapq.nsmallest(k, scores):
+                    fits = -(2**63) <= -negative < 2**63
+                    beyond = 0 if fits else 1 if negative < 0 else -1
+                    rows.append((query_id, i, -negative if fits else None, beyond, None if fits else ((1 << 2111) - negative).to_bytes(264, "big")))
+            types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["query_id", "vec_id", "score", "beyond", "size"])
+
+    return find
+
+
+def nearest(vectors: DataFrame, asked: Column, k: int = 5, queries_at_once: int = QUERIES_AT_ONCE) -> DataFrame:
+    """Rows ``(query_id, rank, vec_id, score)`` as of ``search``, for the vectors that ``asked`` selects.
+
+    All vectors with finite components take part.  The few with very large components
+    are multiplied out, as queries and as matches, and merged into what the index finds.
+    A match whose score is too large for a long has its right rank and a null score.
+    """
+    known = quantise(vectors)
+    found = search(build_index(known), known.filter(asked), k, queries_at_once)
+    finite = vectors.filter(_all_components(lambda x: F.abs(x) < float("inf")))
+    finite = finite.select("vec_id", F.col("embedding").cast("array<double>").alias("x"), (~_indexable()).alias("large"))
+    if finite.filter("large").isEmpty():
+        return found
+
+    merged = found.select("query_id", "vec_id", "score", F.lit(0).alias("beyond"), F.lit(None).cast("binary").alias("size"))
+    context = vectors.sparkSession.sparkContext
+    for queries, others in ((finite.filter(asked), "large"), (finite.filter(asked).filter("large"), "not large")):
+        groups = -(-queries.count() // queries_at_once)
+        for group in range(groups):
+            rows = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == group).collect()
+            shared = context.broadcast([(r.vec_id, _exact(r.x)) for r in rows])
+            merged = merged.union(finite.filter(others).select("vec_id", "x").mapInArrow(_compare(shared, k), merged.schema))
+    order = Window.partitionBy("query_id").orderBy(F.desc("beyond"), F.desc("score"), F.desc("size"), "vec_id")
+    return merged.select("query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 best matches among all embeddings for each one whose id is divisible by 50."""
-    vectors = quantise(read_table(spark, tables_dir, "embeddings"))
-    return search(build_index(vectors), vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+    return nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
