@@ -151,7 +151,8 @@ def mix(sized: DataFrame, targets: dict[str | None, float], max_repeats: int = M
     reached = F.sum("words").over(Window.partitionBy("sources").orderBy("bucket"))
     last = buckets.withColumn("before", reached - F.col("words")).join(shares, "sources")
     last = last.filter("before < rest and rest <= before + words").select("sources", F.col("bucket").alias("last"), (F.col("rest") - F.col("before")).alias("open"))
-    shares = spark.createDataFrame(shares.join(last, "sources", "left").collect(), _MIXED + ", last long, open long")
+    # As few rows as the totals above, so no document has to move to its source's share.
+    shares = F.broadcast(spark.createDataFrame(shares.join(last, "sources", "left").collect(), _MIXED + ", last long, open long"))
 
     placed = drawn.join(shares, "sources", "left")
     every = F.col("size") * F.coalesce("copies", F.lit(0))
@@ -172,4 +173,4 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = share_by_weight(sizes, WEIGHTS, SHARE * sum(sizes.values()), MAX_REPEATS)
     known = spark.createDataFrame([(s, n, float(targets[s])) for s, n in sizes.items()], "source string, source_size long, target double")
     mixed = mix(sized, targets).withColumn("name", F.get("sources", F.lit(0)))
-    return mixed.join(known, F.col("name").eqNullSafe(F.col("source"))).select("doc_id", "size", "source_size", "target", "taken")
+    return mixed.join(F.broadcast(known), F.col("name").eqNullSafe(F.col("source"))).select("doc_id", "size", "source_size", "target", "taken")
