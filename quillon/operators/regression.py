@@ -1,10 +1,10 @@
 """Ordinary and weighted least squares from one distributed aggregation.
 
-The data never leaves Spark: a single ``agg`` (or ``groupBy().agg`` for one fit
-per group) sums the cross products of the design columns, which is all the
-normal equations need.  Only that ``(p + 1) x (p + 1)`` matrix reaches the
-driver -- or, for per-group fits, one small row per group solved inside
-``mapInPandas``.
+The normal equations need only the cross products of the design columns.  Each
+task multiplies its Arrow batches into one matrix, and one aggregation adds the
+tasks' matrices cell by cell; that ``(p + 2) x (p + 2)`` matrix is all that reaches
+the driver.  Fits for every group of a large number, such as devices, sum the
+products with ``groupBy().agg`` and solve one small row per group in ``mapInPandas``.
 
 Aliased predictors (exactly collinear with earlier ones, such as a flag that is
 always 0 on the training rows) are detected left to right from the Gram
@@ -15,12 +15,15 @@ of producing huge standard errors.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quillon.operators.stats import t_two_sided_p
 from quillon.session import ship_package
@@ -32,14 +35,13 @@ def _design(xs: Sequence[str]) -> list[Column]:
     return [F.lit(1.0)] + [F.col(x).cast("double") for x in xs]
 
 
-def gram_aggregates(xs: Sequence[str], y: str, weight: str | None = None) -> list[Column]:
-    """Aggregates whose values form the weighted Gram matrix of ``[1, xs, y]`` (upper triangle, row major)."""
+def gram_aggregates(xs: Sequence[str], y: str) -> list[Column]:
+    """Aggregates whose values form the Gram matrix of ``[1, xs, y]`` (upper triangle, row major)."""
     z = _design(xs) + [F.col(y).cast("double")]
-    w = F.col(weight).cast("double") if weight else F.lit(1.0)
     out = [F.count(F.lit(1)).alias("_n")]
     for i in range(len(z)):
         for j in range(i, len(z)):
-            out.append(F.sum(w * z[i] * z[j]).alias(f"_g_{i}_{j}"))
+            out.append(F.sum(z[i] * z[j]).alias(f"_g_{i}_{j}"))
     return out
 
 
@@ -123,24 +125,46 @@ def solve_gram(g: np.ndarray, n: int, terms: list[str], *, tolerance: float = AL
     return LinearFit(["intercept", *terms], estimate, std_error, n, df_resid, sse, sst)
 
 
-def fit_ols(df: DataFrame, y: str, xs: Sequence[str], *, weight: str | None = None) -> LinearFit:
-    """Least squares of ``y`` on ``xs`` with intercept (``weight`` gives weighted least squares)."""
-    xs = list(xs)
-    row = df.agg(*gram_aggregates(xs, y, weight)).first()
-    k = len(xs) + 2
-    values = [row[f"_g_{i}_{j}"] for i in range(k) for j in range(i, k)]
-    return solve_gram(_unpack(values, k), int(row["_n"]), xs)
-
-
-def gram_matrices(df: DataFrame, key: str, y: str, xs: Sequence[str]) -> list[tuple]:
-    """``(key, rows, Gram matrix)`` of each value of ``key``, in its order.
+def gram_matrices(df: DataFrame, y: str, xs: Sequence[str], *, weight: str | None = None, key: str | None = None) -> list[tuple]:
+    """``(key, rows, Gram matrix of [1, xs, y])`` for each value of ``key``, in its order; without a key, for all rows.
 
-    The matrices come to the driver, so ``key`` must have few values, such as
-    calendar weeks.
+    Rows with a null among the columns named are left out.  The matrices come
+    to the driver, so ``key`` must have few values, such as calendar weeks.
     """
+    ship_package(df.sparkSession)
     k = len(xs) + 2
-    rows = df.groupBy(key).agg(*gram_aggregates(xs, y)).orderBy(key).collect()
-    return [(row[0], row[1], _unpack(row[2:], k)) for row in rows]
+    inputs = [F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate([*xs, y, *([weight] if weight else [])])]
+    rows = df.select((F.col(key) if key else F.lit(0)).alias("group"), *inputs).dropna()
+
+    def products(batches):
+        totals = {}
+        for batch in batches:
+            groups = batch.column("group").dictionary_encode()
+            codes = groups.indices.to_numpy(zero_copy_only=False)
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]]
+            z = np.column_stack([np.ones(batch.num_rows), *columns[: k - 1]])
+            weighed = z * columns[-1][:, None] if weight else z
+            for code, group in enumerate(groups.dictionary):
+                at = slice(None) if len(groups.dictionary) == 1 else codes == code
+                totals[group] = totals.get(group, 0) + np.append(weighed[at].T @ z[at], len(z[at]))
+        for group, cells in totals.items():
+            columns = [pa.array([group.as_py()] * len(cells), group.type), pa.array(np.arange(len(cells), dtype=np.int32)), pa.array(cells)]
+            yield pa.RecordBatch.from_arrays(columns, ["group", "cell", "value"])
+
+    schema = T.StructType([rows.schema["group"], T.StructField("cell", T.IntegerType()), T.StructField("value", T.DoubleType())])
+    sums = rows.mapInArrow(products, schema).groupBy("group", "cell").agg(F.sum("value").alias("value")).collect()
+    found = defaultdict(lambda: np.zeros(k * k + 1))
+    for r in sums:
+        found[r["group"]][r["cell"]] = r["value"]
+    return [(name, round(cells[-1]), cells[:-1].reshape(k, k)) for name, cells in sorted(found.items())]
+
+
+def fit_ols(df: DataFrame, y: str, xs: Sequence[str], *, weight: str | None = None) -> LinearFit:
+    """Least squares of ``y`` on ``xs`` with intercept (``weight`` gives weighted least squares)."""
+    xs = list(xs)
+    fitted = gram_matrices(df, y, xs, weight=weight)
+    _, n, gram = fitted[0] if fitted else (0, 0, np.zeros((len(xs) + 2,) * 2))
+    return solve_gram(gram, n, xs)
 
 
 def fit_ols_by_group(

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillon.session import stage_table
@@ -37,6 +37,8 @@ def sequence(
     offsets: Mapping[str, tuple[str, int]] | None = None,
     position: str | None = "position",
     size: str | None = None,
+    where: Column | None = None,
+    previous: Mapping[str, str] | None = None,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Add series position, series size and row offsets to ``df``.
@@ -46,14 +48,22 @@ def sequence(
     later (``k < 0``, a lead); null past either end.  ``position`` is 1-based;
     ``size`` (when named) is the number of rows of the series.  ``block_rows``
     is the most positions of one series whose offsets one task takes.
+
+    With ``where``, which may use the offsets, only the rows it holds for are
+    returned: offsets count all rows, ``position`` and ``size`` those returned.
+    ``previous`` then maps an output name to a column whose value it takes from the
+    row returned before.
     """
     sort = [F.col(c).asc_nulls_last() for c in [*keys, *order]]
     ranged = df.repartitionByRange(*sort).sortWithinPartitions(*sort)
     rows = stage_table(ranged.withColumn("_at", F.monotonically_increasing_id()), "series-rows")
-    numbered = _series_positions(rows, list(keys))
-    if offsets:
-        numbered = _offsets_in_blocks(numbered, list(keys), offsets, block_rows)
-    added = [F.col(c) for c in offsets or ()]
+    numbered = _series_positions(rows.withColumn("_part", F.shiftright("_at", PARTITION_BIT)), list(keys))
+    if offsets or where is not None:
+        numbered = _offsets_in_blocks(numbered, list(keys), offsets or {}, block_rows)
+    if where is not None:
+        kept = numbered.where(where).select(*df.columns, *offsets or (), F.col("_block").alias("_part"), "_pos")
+        numbered = _kept_positions(kept, list(keys), previous or {})
+    added = [F.col(c) for c in [*(offsets or ()), *(previous or ())]]
     if position:
         added.append(F.col("_pos").alias(position))
     if size:
@@ -61,10 +71,15 @@ def sequence(
     return numbered.select(*df.columns, *added)
 
 
-def _series_positions(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with ``_pos`` and ``_size``, from the numbers ``_at`` given within partitions."""
-    rows = rows.withColumn("_part", F.shiftright("_at", PARTITION_BIT))
-    runs = rows.groupBy("_part", *keys).agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+def _series_positions(rows: DataFrame, keys: list[str], last: Mapping[str, str] | None = None) -> DataFrame:
+    """``rows`` with ``_pos`` and ``_size``, from the numbers ``_at`` given within parts of the order.
+
+    ``last`` maps names to columns whose value it adds from the last row of the part before.
+    """
+    last = last or {}
+    runs = rows.groupBy("_part", *keys).agg(
+        F.min("_at").alias("_first"), F.count("*").alias("_n"), *[F.max_by(c, "_at").alias(name) for name, c in last.items()]
+    )
     series = Window.partitionBy(*keys)
     earlier = series.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select(
@@ -72,6 +87,7 @@ def _series_positions(rows: DataFrame, keys: list[str]) -> DataFrame:
         *[F.col(c).alias(f"_run_{c}") for c in keys],
         (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
         F.sum("_n").over(series).alias("_size"),
+        *[F.lag(name).over(series.orderBy("_part")).alias(name) for name in last],
     )
     same = F.col("_part") == F.col("_run")
     for c in keys:
@@ -81,6 +97,17 @@ def _series_positions(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(runs, same).withColumn("_pos", F.col("_at") + F.col("_shift"))
 
 
+def _kept_positions(rows: DataFrame, keys: list[str], previous: Mapping[str, str]) -> DataFrame:
+    """Number what a filter left of each block, and fetch values from the row before."""
+    block = Window.partitionBy(*keys, "_part").orderBy("_pos")
+    within = [F.lag(c).over(block).alias(f"_in_{name}") for name, c in previous.items()]
+    rows = stage_table(rows.select("*", F.row_number().over(block).alias("_at"), *within).drop("_pos"), "series-kept")
+    numbered = _series_positions(rows, keys, {f"_before_{name}": c for name, c in previous.items()})
+    return numbered.withColumns(
+        {name: F.when(F.col("_at") == 1, F.col(f"_before_{name}")).otherwise(F.col(f"_in_{name}")) for name in previous}
+    )
+
+
 def _offsets_in_blocks(
     df: DataFrame, keys: list[str], offsets: Mapping[str, tuple[str, int]], block_rows: int
 ) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillon.operators.sequence import sequence
@@ -32,12 +36,14 @@ def readings_r(spark: SparkSession, tables_dir: str) -> DataFrame:
     return readings(spark, tables_dir)
 
 
+def all_present(columns: Iterable[str]) -> Column:
+    """Whether none of ``columns`` is null."""
+    return reduce(and_, (F.col(c).isNotNull() for c in columns))
+
+
 def complete_rows(df: DataFrame) -> DataFrame:
     """Rows with glucose and every flag present."""
-    cond = F.col("g").isNotNull()
-    for c in flag_columns(df):
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    return df.where(all_present(["g", *flag_columns(df)]))
 
 
 def device_series(df: DataFrame, **kwargs) -> DataFrame:

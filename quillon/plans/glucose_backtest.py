@@ -35,7 +35,7 @@ def glucose_rolling_backtest(spark: SparkSession, tables_dir: str, min_train: in
     """
     frame = stage_table(weekly_frame(spark, tables_dir), "glucose_rolling_backtest")
     seen, n_seen, fits = np.zeros((len(FEATURES) + 2,) * 2), 0, []
-    for week, n, gram in gram_matrices(frame, "week_start", "g", FEATURES):
+    for week, n, gram in gram_matrices(frame, "g", FEATURES, key="week_start"):
         coef = solve_gram(seen, n_seen, FEATURES).estimate if n_seen >= min_train else None
         fits.append((week, n_seen, coef))
         seen, n_seen = seen + gram, n_seen + n

@@ -17,10 +17,10 @@ from quillon.functions.calendar import calendar_columns, epoch_seconds
 from quillon.functions.numeric import bernstein_terms
 from quillon.operators.quantiles import exact_quantiles
 from quillon.operators.regression import fit_ols, fit_ols_by_group, group_prediction
-from quillon.plans.common import DEVICE, ORDER, READINGS_SQL, device_series, readings_r
+from quillon.plans.common import DEVICE, READINGS_SQL, all_present, device_series, readings_r
 from quillon.plans.glucose_series import GLUCOSE_LAGS, last_share_split
 from quillon.plans.readings_tables import flags_in_priority, inverse_frequency_weights
-from quillon.session import run_folder, stage_table
+from quillon.session import run_folder
 from quillon.sources.readings import flag_columns
 
 TEST_SHARE = 0.1
@@ -73,9 +73,9 @@ def persistence_rows(spark: SparkSession, tables_dir: str, test_share: float = T
     which is what a scaled error needs.
     """
     r = readings_r(spark, tables_dir).select("reading_id", DEVICE, "ts", "g").where(F.col("g").isNotNull())
-    s = device_series(r, offsets={"p": ("g", 4)}, position=None).where(F.col("p").isNotNull())
-    # staged: the second series pass checks sizes, then numbers these rows again
-    s = device_series(stage_table(s, "persistence_rows"), offsets={"_prev": ("g", 1)}, size="_m")
+    s = device_series(r, offsets={"p": ("g", 4), "_prev": ("g", 1)}, size="_m")
+    # Every reading but a device's first four has a prediction, so its place among those is known.
+    s = s.where("position > 4").withColumns({"position": F.col("position") - 4, "_m": F.col("_m") - 4})
     split = last_share_split(test_share)
     first_test = F.col("_m") - F.ceil(F.col("_m") * F.lit(test_share)) + 1
     return s.select(
@@ -325,34 +325,25 @@ def glucose_feature_replay(spark: SparkSession, tables_dir: str, train_fraction:
 # --------------------------------------------------------------------------- linear forecasts
 
 
-def _z_lag_frame(spark: SparkSession, tables_dir: str, lags=ALL_LAGS, flag_lags: dict | None = None) -> DataFrame:
-    """Readings with standardized glucose, its lags and any flag lags, per device.
+def _z_lag_frame(
+    spark: SparkSession, tables_dir: str, lags=ALL_LAGS, *, glucose_only: bool = False, flag_lags: dict | None = None, carry=()
+) -> DataFrame:
+    """Readings with standardized glucose ``z``, its lags, any flag lags and a split by time, per device.
 
-    With flag lags, lags count all readings, so that events logged without a glucose
-    value are kept; else they count the readings that have glucose.
+    Lags count all readings, or with ``glucose_only`` those that have glucose.  Readings
+    without glucose or one of its lags are dropped; of the others, each device's last
+    tenth is 'test'.
     """
     r = readings_r(spark, tables_dir)
-    if not flag_lags:
+    flags = {c for c, _ in (flag_lags or {}).values()}
+    r = r.select("reading_id", DEVICE, "ts", "g", *sorted(flags | set(carry)))
+    if glucose_only:
         r = r.where(F.col("g").isNotNull())
-    stats = r.agg(F.avg("g"), F.stddev_samp("g")).first()
-    z = ((F.col("g") - F.lit(stats[0])) / F.lit(stats[1])) if stats[1] else F.lit(None).cast("double")
-    r = r.withColumn("z", z)
-    offsets = {f"lag_{k}": ("z", k) for k in lags}
-    offsets.update(flag_lags or {})
-    return device_series(r, offsets=offsets, position=None)
-
-
-def _split_last_share(df: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
-    # the split's size check, the fit and the scoring all pass over these rows
-    s = device_series(stage_table(df, "series_split"), size="_m")
-    return s.withColumn("split", last_share_split(test_share))
-
-
-def _complete(df: DataFrame, cols: list[str]) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
+    mean, sd = r.agg(F.avg("g"), F.stddev_samp("g")).first()
+    offsets = {f"lag_{k}": ("g", k) for k in lags}
+    series = device_series(r, offsets={**offsets, **(flag_lags or {})}, where=all_present(["g", *offsets]), size="_m")
+    z = {name: (F.col(c) - F.lit(mean)) / F.lit(sd) for name, c in {"z": "g", **{c: c for c in offsets}}.items()} if sd else {"z": F.lit(None)}
+    return series.withColumns(z).where(F.col("z").isNotNull()).withColumn("split", last_share_split(TEST_SHARE))
 
 
 def _coefficient_frame(spark: SparkSession, fit) -> DataFrame:
@@ -372,7 +363,6 @@ def glucose_linear_forecast(spark: SparkSession, tables_dir: str, output_dir: st
         {"hour": F.hour("ts"), "wday": F.dayofweek("ts"), "day": F.dayofmonth("ts"),
          "week": (F.floor((F.dayofyear("ts") - 1) / 7) + 1).cast("int")}
     )
-    f = _split_last_share(_complete(f, ["z", *LINEAR_FEATURES]))
     fit = fit_ols(f.where(F.col("split") == "train"), "z", LINEAR_FEATURES)
     folder = output_dir or run_folder(spark, "glucose_linear_forecast")
     _coefficient_frame(spark, fit).coalesce(1).write.mode("overwrite").parquet(folder + "/coefficients")
@@ -405,8 +395,8 @@ def glucose_weighted_forecast(spark: SparkSession, tables_dir: str, other_share:
     for flag in reversed(flags):
         if weights.get(flag) is not None:
             weight = F.when(F.col(flag) == 1, F.lit(weights[flag])).otherwise(weight)
-    f = _z_lag_frame(spark, tables_dir).withColumns({"hour": F.hour("ts"), "wday": F.dayofweek("ts"), "weight": weight})
-    f = _split_last_share(_complete(f, ["z", *WEIGHTED_FEATURES]))
+    f = _z_lag_frame(spark, tables_dir, glucose_only=True, carry=flags)
+    f = f.withColumns({"hour": F.hour("ts"), "wday": F.dayofweek("ts"), "weight": weight})
     fit = fit_ols(f.where(F.col("split") == "train"), "z", WEIGHTED_FEATURES, weight="weight")
     test = f.where(F.col("split") == "test")
     return test.select("reading_id", F.col("z").alias("actual"), fit.prediction().alias("prediction"), "weight")
@@ -419,6 +409,5 @@ def glucose_flag_lag_forecast(spark: SparkSession, tables_dir: str) -> DataFrame
     f = _z_lag_frame(spark, tables_dir, lags=(4, 8), flag_lags=flag_offsets)
     terms = ["lag_4", "lag_8"] + [f"{c}_lag_{k}" for c in raw_flags for k in (4, 8)]
     f = f.withColumns({f"{c}_lag_{k}": F.coalesce(F.col(f"_{c}_lag_{k}"), F.lit(0)) for c in raw_flags for k in (4, 8)})
-    f = _split_last_share(_complete(f, ["z", "lag_4", "lag_8"]))
     fit = fit_ols(f.where(F.col("split") == "train"), "z", terms)
     return _coefficient_frame(spark, fit)

@@ -93,3 +93,18 @@ def test_smoothed_values_match_numpy(spark, small_dir):
         design = np.vander((d - mid) / scale, 3)
         coef = np.linalg.lstsq(design * root[:, None], g * root, rcond=None)[0]
         assert row.smooth == pytest.approx(np.polyval(coef, -mid / scale), rel=1e-5, abs=1e-5)
+
+
+def test_filtered_series_number_what_is_left(spark):
+    """Offsets count all rows; positions, sizes and previous values those that the filter keeps."""
+    rng = np.random.default_rng(9)
+    rows = [(int(k), int(i), None if rng.random() < 0.3 else float(rng.integers(50))) for k in range(3) for i in range([400, 7, 1][k])]
+    df = spark.createDataFrame(rows, "k long, i long, v double").repartition(5)
+    kept = F.col("v").isNotNull() & F.col("lag_2").isNotNull()
+    got = sequence(df, ["k"], ["i"], offsets={"lag_2": ("v", 2)}, where=kept, previous={"before": "v"}, size="size", block_rows=16)
+    want = []
+    for k in range(3):
+        values = [v for key, _, v in rows if key == k]
+        left = [i for i, v in enumerate(values) if i > 1 and v is not None and values[i - 2] is not None]
+        want += [(k, i, values[i], values[i - 2], values[left[n - 1]] if n else None, n + 1, len(left)) for n, i in enumerate(left)]
+    assert sorted(map(tuple, got.select("k", "i", "v", "lag_2", "before", "position", "size").collect())) == want
