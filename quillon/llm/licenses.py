@@ -59,7 +59,7 @@ def _grams(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
 
 
 def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES) -> DataFrame:
-    """Rows ``(doc_id, n_words, notices)``: one for each ``doc_id``.
+    """Rows ``(doc_id, n_words, notices)``: one for each row of ``docs``, also where a ``doc_id`` repeats.
 
     ``notices`` is an array of ``(start, label, exact, cover)``: the word where a template
     begins, and the share of its word pairs found there.  Exact templates need all of
@@ -74,21 +74,21 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     """
     grams = _grams(docs.sparkSession, templates)
     known = [r.gram for r in grams.select("gram").distinct().collect()]
-    words = docs.select("doc_id", F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(WORD), F.lit(0)).alias("words"))
+    words = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.regexp_extract_all(F.translate("text", _UPPER, _LOWER), F.lit(WORD), F.lit(0)).alias("words"))
     hashed = words.withColumn("hashes", F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1))))
     places = F.filter(F.transform("hashes", lambda h, i: F.when(h.isin(known), i)), lambda i: i.isNotNull())
-    pairs = hashed.select("doc_id", F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n_words"), F.transform(
+    pairs = hashed.select("doc_id", "row", F.coalesce(F.size("words"), F.lit(0)).cast("long").alias("n_words"), F.transform(
         places, lambda i: F.struct(i.alias("p"), F.get("words", i).alias("first"), F.get("words", i + 1).alias("second"))
     ).alias("pairs"))
-    spread = pairs.select("doc_id", "n_words", F.explode_outer("pairs").alias("pair")).select(
-        "doc_id", "n_words", "pair.*", F.xxhash64("pair.first", "pair.second").alias("gram")
+    spread = pairs.select("doc_id", "row", "n_words", F.explode_outer("pairs").alias("pair")).select(
+        "doc_id", "row", "n_words", "pair.*", F.xxhash64("pair.first", "pair.second").alias("gram")
     )
     votes = (
         spread.join(F.broadcast(grams), ["gram", "first", "second"], "left")
-        .groupBy("doc_id", "template", "label", "exact", "n_grams", (F.col("p") - F.col("at")).alias("start"))
-        .agg(F.max("n_words").alias("n_words"), F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen"))
+        .groupBy("row", "template", "label", "exact", "n_grams", (F.col("p") - F.col("at")).alias("start"))
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.bit_or(F.expr("shiftleft(1L, at)")).alias("seen"))
     )
-    beside = Window.partitionBy("doc_id", "template").orderBy("start").rangeBetween(-MAX_SHIFT, MAX_SHIFT)
+    beside = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-MAX_SHIFT, MAX_SHIFT)
     merged = votes.withColumn("near", F.when(F.col("exact"), F.col("seen")).otherwise(F.bit_or("seen").over(beside)))
     best = F.max(F.struct(F.bit_count("seen"), -F.col("start"))).over(beside)
     cover = F.bit_count("near") / F.col("n_grams")
@@ -96,9 +96,9 @@ def find_licenses(docs: DataFrame, templates: tuple[Template, ...] = TEMPLATES)
     stands = F.col("exact") | (best == F.struct(F.bit_count("seen"), -F.col("start")))
     enough = stands & (cover >= F.when(F.col("exact"), F.lit(1.0)).otherwise(F.lit(MIN_COVER)))
     notice = F.when(enough, F.struct("start", "label", "exact", cover.alias("cover")))
-    return merged.withColumn("notice", notice).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_sort(F.collect_list("notice")).alias("notices")
-    )
+    return merged.withColumn("notice", notice).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.array_sort(F.collect_list("notice")).alias("notices")
+    ).drop("row")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ FREQUENT_SHARE = 0.001
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Non-blank lines of ``(id, text)`` rows: their place ``occ``, text and word count."""
-    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter("trim(line) != ''")
+    lines = texts.select("id", "version", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter("trim(line) != ''")
     return lines.select(
-        F.struct(F.col("id").alias("doc_id"), "line_no").alias("occ"),
+        F.struct(F.col("id").alias("doc_id"), "version", "line_no").alias("occ"),
         "line",
         (F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).alias("n_words"),
     )
@@ -79,10 +79,10 @@ def _near_repeats(distinct: DataFrame, texts: DataFrame, min_words: int) -> Data
     halves = long_lines.select("line_id", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b")).filter("a < b")
     close = halves.join(shared, "half", "left_semi").select("line_id").distinct()
-    places = long_lines.join(close, "line_id").groupBy("occ.doc_id").agg(F.collect_list("occ.line_no").alias("chosen"))
-    there = texts.join(places, texts["id"].eqNullSafe(places["doc_id"]))
-    chosen = there.select("id", F.explode(F.array_distinct("chosen")).alias("line_no"), F.split("text", "\n").alias("lines")).select(
-        F.struct(F.col("id").alias("doc_id"), "line_no").alias("occ"), F.get("lines", F.col("line_no")).alias("line")
+    places = long_lines.join(close, "line_id").groupBy("occ.doc_id", "occ.version").agg(F.collect_list("occ.line_no").alias("chosen"))
+    there = texts.join(places, texts["id"].eqNullSafe(places["doc_id"]) & (texts["version"] == places["version"])).drop(places["version"])
+    chosen = there.select("id", "version", F.explode(F.array_distinct("chosen")).alias("line_no"), F.split("text", "\n").alias("lines")).select(
+        F.struct(F.col("id").alias("doc_id"), "version", "line_no").alias("occ"), F.get("lines", F.col("line_no")).alias("line")
     )
     lines = stage_table(chosen.select(_line_id().alias("line_id"), "occ", "line"), "close-lines")
 
@@ -107,24 +107,29 @@ def _near_repeats(distinct: DataFrame, texts: DataFrame, min_words: int) -> Data
     return both.filter((F.size(words) >= min_words) & _one_word_apart(words, F.split("other_line", " "))).select("line_id").distinct()
 
 
+def _version(text: str) -> Column:
+    return F.xxhash64(text)
+
+
 def _line_id() -> Column:
     return F.unhex(F.md5(F.col("line").cast("binary")))
 
 
 def repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
-    """Rows ``(doc_id, line_nos)``: the lines of each document to remove, counted from 0.
+    """Rows ``(doc_id, version, line_nos)``: the lines of each document to remove, counted from 0.
 
     A line goes if an equal line starts earlier, in a document with a smaller
     ``doc_id`` or further up in the same one.  It also goes if a line one word apart
     starts earlier (a word replaced, added or removed) and it has ``min_near_words``
     words or more; the earlier line may have one less.  Words are separated by single
-    spaces.  Blank lines stay.  Documents without such lines have no row.
+    spaces.  Blank lines stay.  Documents without such lines have no row.  ``version`` is a
+    hash of the text: different texts with one ``doc_id`` are different documents, in its order.
 
     Only lines that share a half with another line are put into the deletion
     neighbourhood.  Lines that meet there are compared with the earliest one, never
     with each other, and each match is verified on the words.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), "text").filter("text is not null")
+    texts = docs.select(F.col("doc_id").alias("id"), _version("text").alias("version"), "text").filter("text is not null")
     found = _lines(texts).select(_line_id().alias("line_id"), "occ", "n_words", F.when(F.col("n_words") >= min_near_words - 1, _halves()).alias("halves"))
     lines = stage_table(found, "lines")
     distinct = stage_table(
@@ -141,21 +146,21 @@ def repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> Dat
     common, places = F.broadcast(firsts.filter(frequent)), lines.select("line_id", "occ")
     others = places.join(common.select("line_id"), "line_id", "left_anti").join(firsts.filter(~frequent), "line_id")
     again = places.join(common, "line_id").unionByName(others).filter("near or occ != first_occ")
-    return again.groupBy("occ.doc_id").agg(F.array_sort(F.collect_set("occ.line_no")).alias("line_nos"))
+    return again.groupBy("occ.doc_id", "occ.version").agg(F.array_sort(F.collect_set("occ.line_no")).alias("line_nos"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``; rows and other columns stay as they are.
 
     A document that held nothing new keeps its row with an empty text; a null text
-    stays null.  Rows repeated with one ``doc_id`` are one document.
+    stays null.  Rows that repeat both ``doc_id`` and text are one document.
     """
     return _with_removed(docs, min_near_words).select(*[F.col(f"d.`{c}`") if c != "text" else _kept_text().alias("text") for c in docs.columns])
 
 
 def _with_removed(docs: DataFrame, min_near_words: int) -> DataFrame:
     removed = repeated_lines(docs, min_near_words)
-    return docs.alias("d").join(removed.alias("r"), F.expr("d.doc_id <=> r.doc_id"), "left")
+    return docs.alias("d").join(removed.alias("r"), F.expr("d.doc_id <=> r.doc_id") & (_version("d.text") == F.col("r.version")), "left")
 
 
 def _kept_text() -> Column:

@@ -22,6 +22,8 @@ END_OF_DOCUMENT = 0
 OPEN_BINS = 8192
 PIECES_PER_TASK = 250_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# Ids beside the ranks, for strings that a text may hold.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 # The vocabulary's rule for splitting a text before merging bytes.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +33,7 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
     return tiktoken.Encoding(
-        "byte-bpe", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(t): int(n) for t, n in pairs}, special_tokens={}
+        "byte-bpe", pat_str=_SPLIT, mergeable_ranks={base64.b64decode(t): int(n) for t, n in pairs}, special_tokens=SPECIAL_TOKENS
     )
 
 
@@ -41,7 +43,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, sequence_tokens: int = SEQUEN
     A document is the ids of its whole text and the end-of-document id.  Only
     documents longer than ``sequence_tokens`` are cut; all of their pieces are full
     but the first, which takes the remainder.  Null and empty texts have the end id
-    alone.  ``ids_crc32`` is taken over the ids as little-endian 32-bit integers.
+    alone.  The strings of special tokens in a text get those tokens' ids.  ``ids_crc32`` is taken over the ids as little-endian 32-bit integers.
     The vocabulary is read on the driver and broadcast (it has a fixed size).
     """
     spark = docs.sparkSession
@@ -54,7 +56,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, sequence_tokens: int = SEQUEN
         for b in batches:
             rows = []
             for doc_id, text in zip(b.column("doc_id").to_pylist(), b.column("text").to_pylist()):
-                ids = np.append(encode((text or b"").decode(), disallowed_special=()), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(encode((text or b"").decode(), allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
                 first = len(ids) % sequence_tokens or sequence_tokens
                 for piece, end in enumerate(range(first, len(ids) + 1, sequence_tokens)):
                     start = max(0, end - sequence_tokens)

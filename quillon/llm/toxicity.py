@@ -15,9 +15,10 @@ from quillon.session import stage_table
 from quillon.sources.tables import read_table
 
 LABELLED_ROWS = 20_000
-VOCABULARY = 1_000
 MIN_DOCUMENTS = 5
 PREFIXES = (4, 5, 6)
+# Standard deviations by which a feature's number of toxic texts must differ from chance.
+MIN_EVIDENCE = 2.5
 
 
 def features(text: bytes | None) -> set[bytes]:
@@ -84,11 +85,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_ROWS, vocabulary: int = VOCABULARY) -> OrdinalModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_ROWS, min_evidence: float = MIN_EVIDENCE) -> OrdinalModel:
     """Learn severity grades 0 to 2 from texts labelled toxic or not.
 
-    The vocabulary is the features seen in ``MIN_DOCUMENTS`` texts or more that tell
-    toxic from other texts best.  The labels have no grades: a text that isn't toxic
+    The vocabulary is all features seen in ``MIN_DOCUMENTS`` texts or more that are toxic
+    more or less often than chance allows, by ``min_evidence`` standard deviations.  The labels have no grades: a text that isn't toxic
     has grade 0, a toxic one 1, or 2 if it has more marker features (those seen in
     toxic texts almost only) than half of the toxic texts.  The fit runs on the
     driver over the sample's vocabulary features, a size that ``max_rows`` bounds.
@@ -116,11 +117,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = LABELLED_RO
     )
     share = lambda name, total: (F.col(name) + 0.5) / (total + 1)
     odds = F.log(share("toxic", sizes[True]) / share("clean", sizes[False]))
+    toxic_share, texts = sizes[True] / sum(sizes.values()), F.col("toxic") + F.col("clean")
     best = (
-        seen.filter(F.col("toxic") + F.col("clean") >= MIN_DOCUMENTS)
+        seen.filter(texts >= MIN_DOCUMENTS)
         .withColumn("odds", odds)
-        .orderBy(F.desc(F.abs("odds") * F.sqrt(F.col("toxic") + F.col("clean"))), "feature")
-        .limit(vocabulary)
+        .filter(F.abs(F.col("toxic") - toxic_share * texts) >= min_evidence * F.sqrt(texts * toxic_share * (1 - toxic_share)))
+        .orderBy("feature")
         .collect()
     )
     index = {bytes(r.feature): k for k, r in enumerate(best)}

@@ -35,3 +35,9 @@ def test_changed_notices_are_found(spark):
     assert [label for label, _ in loose[2]] == ["gpl"] and loose[2][0][1] < 1
     assert [label for label, _ in loose[3]] == ["bsd"]
     assert find_licenses(table(spark, [(1, "a")]).filter(F.lit(False))).count() == 0
+
+
+def test_rows_that_share_an_id_stay_apart(spark):
+    rows = [(1, TEXTS[0]), (1, TEXTS[1]), (1, TEXTS[1]), (None, "mit license"), (None, None)]
+    got = sorted((r.n_words, len([n for n in r.notices if n.exact])) for r in find_licenses(table(spark, rows)).collect())
+    assert got == sorted((len(terms(t)), n) for (_, t), n in zip(rows, (3, 2, 2, 1, 0)))

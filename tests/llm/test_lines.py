@@ -63,3 +63,11 @@ def test_rare_and_frequent_repeats_among_many_lines(spark):
     """One line in every document, and lines that only two of 2,500 share."""
     rows = [(i, "\n".join(["in every text", *(f"line {(i * 50 + k) % 2400}" for k in range(50))])) for i in range(50)]
     assert {r.doc_id: r.line_nos for r in repeated_lines(table(spark, rows)).collect()} == brute(rows)
+
+
+def test_texts_that_share_an_id_keep_their_own_lines(spark):
+    rows = [(1, "only here\nshared"), (1, "other first\nshared"), (1, None), (None, "no id\nelsewhere"), (None, "elsewhere"), (2, "shared"), (2, "shared")]
+    kept = sorted(r.text or "-" for r in remove_repeated_lines(table(spark, rows)).collect())
+    assert sum(t.count("shared") for t in kept) == 1 and sum(t.count("elsewhere") for t in kept) == 1
+    assert all(any(line in t for t in kept) for line in ("only here", "other first", "no id"))
+    assert len(kept) == len(rows)

@@ -12,10 +12,9 @@ from tests.llm.corpus import odd_rows, table
 
 
 def test_pieces_round_trip_and_fill_sequences(spark):
-    rows = odd_rows() + [(40, "it's  <|endoftext|> 12  　 x\r\n\n  ý \U0001f600 don'T"), (None, "no id")]
+    rows = odd_rows() + [(40, "it's  <|endoftext|> 12<|endoftext|>  　 x\r\n\n  ý \U0001f600 don'T"), (None, "no id")]
     got = pack_documents(table(spark, rows)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = {}, {}
     for r in got:
         by_doc.setdefault(r.doc_id, []).append(r)

@@ -49,3 +49,13 @@ def test_ordinal_fit_recovers_order():
     assert thresholds[0] < thresholds[1]
     predicted = (weights[x][:, None] > thresholds[None, :]).sum(axis=1)
     assert (predicted == grades).mean() > 0.95
+
+
+def test_every_telling_word_is_learned(spark):
+    """1,500 made-up insults, each in twelve texts only."""
+    insults = lambda i: [f"vex{w}" for w in range(i % 250 * 6, i % 250 * 6 + 6)] if i % 2 else []
+    rows = [(i, " ".join([prose(i, 8), *insults(i), *(w + "x" for w in insults(i))])) for i in range(3000)]
+    model = fit_toxicity(table(spark, rows), spark.createDataFrame([(i, i % 2) for i, _ in rows], "doc_id long, toxic int"))
+    used = {w.encode() for i, _ in rows for w in insults(i)}
+    used |= {w + b"x" for w in used}
+    assert len(used) == 1500 and used <= set(model.weights)
