@@ -29,7 +29,10 @@ def _counted(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Toxic documents go, by a model learned from the ``labels`` table."""
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    return grade_toxicity(docs, model).filter("not toxic").select(docs.columns)
+    # The grades' names may be taken; such columns come back as they were.
+    aside = {c: f"{c} of the input" for c in ("severity", "toxic") if c in docs.columns}
+    kept = grade_toxicity(docs.withColumnsRenamed(aside), model).filter("not toxic").drop("severity", "toxic")
+    return kept.withColumnsRenamed({new: c for c, new in aside.items()}).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
