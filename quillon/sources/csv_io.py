@@ -16,9 +16,12 @@ NULL_TOKENS = ("", "NA")
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """``(good rows typed by schema, quarantined rows as text with a reason)``."""
+    """``(good rows typed by schema, quarantined rows as text with a reason)``.
+
+    Large files are read in splits, unless a quoted field may hold a line break.
+    """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = spark.read.csv(path, header=True, schema=text_schema, quote='"', escape='"', mode="PERMISSIVE", multiLine=True)
+    raw = spark.read.csv(path, header=True, schema=text_schema, quote='"', escape='"', mode="PERMISSIVE", multiLine=_fields_span_lines(spark, path))
     cleaned = raw.select(
         *[F.when(~F.col(f.name).isin(*NULL_TOKENS), F.col(f.name)).alias(f.name) for f in schema.fields]
     )
@@ -38,6 +41,12 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> tupl
     return good, bad
 
 
+def _fields_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether some line has an odd number of quotes, as one where a field begins or ends must have."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write with a header, quoting with doubled inner quotes; nulls become empty fields."""
     df.write.mode("overwrite").csv(

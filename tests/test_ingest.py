@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from quillon.plans import ingest
-from quillon.sources.csv_io import read_csv_typed
+from quillon.sources.csv_io import read_csv_typed, write_csv
 from tests.conftest import assert_matches_sql
 
 
@@ -41,9 +41,21 @@ def test_csv_quarantines_type_failures(spark, tmp_path):
     assert [r["reason"] for r in bad.collect()] == ["type mismatch: pclass"]
 
 
-def test_csv_keeps_blanks_and_line_breaks(spark, tmp_path):
-    from quillon.sources.csv_io import read_csv_typed, write_csv
+def test_csv_without_line_breaks_is_read_in_splits(spark, tmp_path):
+    rows = [(i, f'name {i}, "quoted"') for i in range(5000)]
+    frame = spark.createDataFrame(rows, "id int, name string").coalesce(1)
+    write_csv(frame, str(tmp_path / "csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40k")
+    try:
+        good, _ = read_csv_typed(spark, str(tmp_path / "csv"), frame.schema)
+        assert good.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, good.collect())) == rows
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
+
+def test_csv_keeps_blanks_and_line_breaks(spark, tmp_path):
     rows = [(1, " padded "), (2, "two\nlines, \"quoted\"")]
     frame = spark.createDataFrame(rows, "id int, name string")
     write_csv(frame, str(tmp_path / "csv"))

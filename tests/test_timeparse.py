@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from quillon.functions.calendar import calendar_columns
 from quillon.functions.timeparse import parse_day_first
 
 SHAPE = re.compile(r"(\d{1,2})([-/])(\d{1,2})\2(\d{4}) (\d{1,2}):(\d{2})")
@@ -38,3 +39,8 @@ def test_parse_day_first_matches_brute_force(spark):
     got = {r["i"]: r["ts"] for r in df.select("i", parse_day_first("t").alias("ts")).collect()}
     for i, text in enumerate(TEXTS):
         assert got[i] == expected(text), (text, got[i], expected(text))
+
+
+def test_blocks_of_seven_days(spark):
+    days = spark.sql("SELECT explode(array(1, 6, 7, 13, 14, 31)) AS d").selectExpr("make_timestamp_ntz(2024, 1, d, 0, 0, 0) AS ts")
+    assert sorted(r.mday7 for r in days.select(*calendar_columns("ts", ["mday7"])).collect()) == [1, 1, 2, 2, 3, 5]
