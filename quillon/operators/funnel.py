@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def correlation_funnel(long: DataFrame, *, feature: str = "feature", level: str = "level", target: str = "t") -> DataFrame:
-    """``(feature, level, n_rows, phi)`` ordered by ``|phi|`` descending."""
+def correlation_funnel(long: DataFrame, *, feature: str = "feature", level: str = "level", target: str = "t", weight: str | None = None) -> DataFrame:
+    """``(feature, level, n_rows, phi)`` ordered by ``|phi|`` descending.
+
+    With ``weight``, a row stands for that many observations.
+    """
+    times = F.col(weight) if weight else F.lit(1)
     counts = long.groupBy(feature, level).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.col(target).cast("bigint")).alias("_n11"),
+        F.sum(times).alias("n_rows"),
+        F.sum(F.col(target).cast("bigint") * times).alias("_n11"),
     )
     per_feature = Window.partitionBy(feature)
     n = F.sum("n_rows").over(per_feature).cast("double")
