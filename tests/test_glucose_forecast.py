@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quillon.operators.regression import fit_ols, fit_ols_by_group
 from quillon.plans import glucose_forecast as gf
+from quillon.plans.common import READINGS_SQL
 from tests.conftest import assert_matches_sql, duck
 
 CASES = [
@@ -65,6 +66,11 @@ def test_lag_regression_and_summary(spark, small_dir):
     assert coef["lag_4"]["rank"] in (1, 2) and coef["intercept"]["n"] == summary["n"]
     assert 0 < summary["r2"] <= 1 and summary["resid_min"] <= summary["resid_median"] <= summary["resid_max"]
     assert summary["f_stat"] > 0 and coef["lag_4"]["p_value"] < 0.05
+    rows = duck(small_dir).execute(f"""WITH {READINGS_SQL}, l AS (SELECT g, lag(g, 4) OVER (PARTITION BY device_id ORDER BY ts, reading_id) AS p FROM r)
+        SELECT p, g FROM l WHERE g IS NOT NULL AND p IS NOT NULL""").fetchnumpy()
+    slope, intercept = np.polyfit(rows["p"], rows["g"], 1)
+    assert (coef["lag_4"]["estimate"], coef["intercept"]["estimate"]) == pytest.approx((slope, intercept))
+    assert summary["r2"] == pytest.approx(np.corrcoef(rows["p"], rows["g"])[0, 1] ** 2)
 
 
 def test_linear_forecasts_meet_quality_bar(spark, small_dir):
@@ -81,10 +87,14 @@ def test_linear_forecasts_meet_quality_bar(spark, small_dir):
 
 def test_trend_fit_matches_numpy(spark, small_dir):
     out = gf.glucose_trend_fit(spark, small_dir).toPandas()
-    for device, grp in out.groupby("device_id"):
+    days = (out.ts - out.ts.min()).dt.total_seconds()
+    for _, grp in out.groupby("device_id"):
         if len(grp) < 10:
             assert grp["fitted"].isna().all()
             continue
-        assert np.isfinite(grp["fitted"]).all()
-        resid = grp["actual"] - grp["fitted"]
-        assert abs(resid.mean()) < 1e-6
+        u = days[grp.index] - days[grp.index].min()
+        u = (u / max(u.max(), 1)).to_numpy()
+        # Any basis of the polynomials of degree 6 gives the same fitted values.
+        x = np.column_stack([np.polynomial.legendre.legvander(2 * u - 1, 6), grp.ts.dt.hour, (grp.ts.dt.dayofweek + 1) % 7 + 1])
+        want = x @ np.linalg.lstsq(x, grp.actual.to_numpy(), rcond=None)[0]
+        assert np.allclose(grp.fitted, want, atol=1e-4)
