@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -17,6 +17,8 @@ from quillon.session import stage_table
 from quillon.sources.tables import read_table
 
 SEGMENTS = 16
+# Up to this many fingerprints with one key are compared with each other.
+CROWD = 32
 HASHES_AT_ONCE = 1 << 16
 
 
@@ -55,58 +57,74 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return texts.mapInArrow(digest, StructType([texts.schema["doc_id"], StructField("fp", LongType())]))
 
 
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
 def _flips(bits: int) -> list[int]:
     """All 64-bit masks with exactly ``bits`` bits set, as signed longs."""
-    masks = (sum(1 << b for b in chosen) for chosen in combinations(range(64), bits))
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+    return [_signed(sum(1 << b for b in chosen)) for chosen in combinations(range(64), bits)]
+
+
+def _arc(start: int, length: int, segments: int) -> int:
+    """The bits of ``length`` segments of the ring from ``start`` on, as a signed long."""
+    width = 64 // segments
+    places = [(start + k) % segments for k in range(length)]
+    return _signed(sum(((1 << width) - 1) << (64 - width * (p + 1)) for p in places))
 
 
-def _ring_candidates(fps: DataFrame, max_bits: int, segments: int) -> DataFrame:
-    """The fingerprints that share a chain of equal segments with another fingerprint.
+def _chains(max_bits: int, segments: int) -> list[tuple[int, list[int]]]:
+    """For every start on the ring: masks of bits to agree on, each with the chains to check.
 
-    Lay the 64 bits out as a ring of ``segments``.  If two fingerprints differ in
-    at most ``max_bits`` bits, some start on the ring has every chain of ``l``
-    segments from there differ in at most ``l * max_bits / segments`` bits.  For
-    the first ``chain`` segments that budget is below one bit: they must be
-    equal.  A fingerprint alone with all of its chains has no partner.
+    Lay the 64 bits out as a ring of ``segments``.  If two fingerprints differ in at
+    most ``max_bits`` bits, then from some start every chain of ``l`` segments has at
+    most ``l * max_bits / segments`` differences.  The longest chain with a budget
+    below one bit is equal in both.  The longest with a budget below two has one
+    difference at most, so of its other segments the first or the second half is
+    equal too, which makes the key longer.  The returned chains are the longest for each
+    budget from one bit on: entry ``b`` may hold ``b + 1`` differences.
     """
-    width = 64 // segments
-    chain = -(-segments // max_bits) - 1 if max_bits else segments
-    # From each start, rotate the ring so that the chain lies in the top bits.
-    keys = [
-        F.struct(
-            F.lit(s).cast("byte").alias("start"),
-            F.shiftrightunsigned(
-                F.shiftleft("fp", s * width).bitwiseOR(F.shiftrightunsigned("fp", 64 - s * width)) if s else F.col("fp"),
-                64 - chain * width,
-            ).alias("chain"),
-        )
-        for s in range(segments)
-    ]
-    chains = fps.select("fp", F.explode(F.array(*keys)).alias("key"))
-    # Of the fingerprints with one chain only the least and greatest are needed
-    # to see whether there are two.
-    shared = chains.groupBy("key").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).filter("a < b").select("key")
-    return chains.join(shared, "key", "left_semi").select("fp").distinct()
-
-
-def links(fps: DataFrame, max_bits: int = 2, segments: int = SEGMENTS) -> DataFrame:
-    """Edges ``(u, v)`` that join all distinct ``fp`` values within ``max_bits`` bits.
-
-    After the ring has pruned fingerprints without partners, each remaining one
-    is offered at every value up to half of ``max_bits`` away.  Fingerprints that
-    meet at a value are within ``max_bits`` of each other, so all of them link to
-    the least one there: a group of any size gives as many edges as members, and
-    two close fingerprints always meet.  With an odd ``max_bits`` members one bit
-    further away link to the least of the nearer ones.  The Hamming distance of
-    every edge is checked in full.
+    longest = [min(segments, -(-(b + 1) * segments // max_bits) - 1) for b in range(max_bits)] + [segments]
+    equal, one = longest[:2]
+    half = (one - equal) // 2
+    found = []
+    for s in range(segments):
+        checks = [_arc(s, n, segments) for n in longest[1:]]
+        key = _arc(s, equal, segments)
+        if not half:
+            found.append((key, checks))
+            continue
+        found.append((key | _arc(s + equal, half, segments), checks))
+        found.append((key | _arc(s + equal + half, one - equal - half, segments), checks))
+    return found
+
+
+def _pairs_on_the_ring(shared: DataFrame, chains: list[tuple[int, list[int]]]) -> DataFrame:
+    """Pairs ``(u, v)`` of one key whose differences keep to the budget of every chain."""
+    groups = shared.groupBy("chain", "bits").agg(F.collect_list("fp").alias("members"))
+    pairs = groups.select("chain", "members", F.explode("members").alias("u"))
+    pairs = pairs.select("chain", "u", F.explode("members").alias("v")).filter("u > v")
+    differing = F.col("u").bitwiseXOR(F.col("v"))
+    # The last chain is the whole ring, which makes its check the full Hamming distance.
+    for b, masks in enumerate(zip(*(checks for _, checks in chains))):
+        mask = F.get(F.array(*[F.lit(m).cast("long") for m in masks]), F.col("chain"))
+        pairs = pairs.filter(F.bit_count(differing.bitwiseAND(mask)) <= b + 1)
+    return pairs.select("u", "v").distinct()
+
+
+def _links_in_crowds(fps: DataFrame, max_bits: int) -> DataFrame:
+    """Edges that connect all ``fps`` within ``max_bits`` bits, without listing every pair.
+
+    Each fingerprint is offered at every value up to half of ``max_bits`` away.
+    Those that meet at a value are within ``max_bits`` of each other, so all of them
+    link to the least one there: a crowd of any size gives as many edges as members,
+    and two close fingerprints always meet.  With an odd ``max_bits`` members one
+    bit further away link to the least of the nearer ones.
     """
-    near = _ring_candidates(fps, max_bits, segments)
     radius, odd = divmod(max_bits, 2)
     masks = [m for r in range(radius + 1) for m in _flips(r)]
-    table = [(m, False) for m in masks] + [(m, True) for m in (_flips(radius + 1) if odd else [])]
-    flips = F.array(*[F.lit(m).cast("long") for m, _ in table])
-    met = near.select("fp", F.posexplode(flips).alias("k", "flip")).select(
+    flips = F.array(*[F.lit(m).cast("long") for m in masks + (_flips(radius + 1) if odd else [])])
+    met = fps.select("fp", F.posexplode(flips).alias("k", "flip")).select(
         "fp", F.col("fp").bitwiseXOR(F.col("flip")).alias("value"), (F.col("k") >= len(masks)).alias("far")
     )
     met = stage_table(met, "fingerprint-variants")
@@ -117,6 +135,25 @@ def links(fps: DataFrame, max_bits: int = 2, segments: int = SEGMENTS) -> DataFr
     return pairs.filter(F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_bits)
 
 
+def links(fps: DataFrame, max_bits: int = 2, segments: int = SEGMENTS, crowd: int = CROWD) -> DataFrame:
+    """Edges ``(u, v)`` that connect all distinct ``fp`` values within ``max_bits`` bits.
+
+    The ring of segments finds the pairs: fingerprints that agree on the key of a
+    chain are compared, first chain by chain, then in full.  Where more than ``crowd``
+    of them share one key, comparing all with all would grow with the square of the
+    crowd; its members are linked through common neighbouring values instead.
+    """
+    if not max_bits:
+        return fps.select(F.col("fp").alias("u"), F.col("fp").alias("v")).filter("u != v")
+    chains = _chains(max_bits, segments)
+    keys = F.array(*[F.col("fp").bitwiseAND(F.lit(mask).cast("long")) for mask, _ in chains])
+    keyed = fps.select("fp", F.posexplode(keys).alias("chain", "bits"))
+    sized = keyed.withColumn("n", F.count("*").over(Window.partitionBy("chain", "bits")))
+    shared = stage_table(sized.filter("n > 1"), "fingerprint-chains")
+    crowded = shared.filter(F.col("n") > crowd).select("fp").distinct()
+    return _pairs_on_the_ring(shared.filter(F.col("n") <= crowd), chains).union(_links_in_crowds(crowded, max_bits))
+
+
 def _group_names(fps: DataFrame, max_bits: int) -> DataFrame:
     """Rows ``(fp, component_id)``: the least ``doc_id`` in the group of every fingerprint."""
     nodes = fps.groupBy("fp").agg(F.min("doc_id").alias("first_id"))

@@ -42,8 +42,8 @@ def test_groups_match_brute_force_on_odd_texts(spark):
     assert [(i, fp % 2**64, c) for i, fp, c in got] == sorted((i, fps[i], groups[i]) for i, _ in rows)
 
 
-@pytest.mark.parametrize("max_bits", [1, 2, 3])
-def test_links_lose_no_close_pair(spark, max_bits):
+@pytest.mark.parametrize("max_bits, crowd", [(0, 32), (1, 32), (2, 32), (2, 2), (3, 4)])
+def test_links_lose_no_close_pair(spark, max_bits, crowd):
     pick = random.Random(max_bits)
     fps = {pick.getrandbits(64) for _ in range(40)}
     for fp in list(fps):
@@ -51,11 +51,21 @@ def test_links_lose_no_close_pair(spark, max_bits):
             fps.add(fp := fp ^ sum(1 << b for b in pick.sample(range(64), pick.randrange(1, 5))))
     signed = lambda x: x - 2**64 if x >> 63 else x
     frame = spark.createDataFrame([(signed(x),) for x in fps], "fp long")
-    found = {r.node: r.component for r in components(near.links(frame, max_bits)).collect()}
+    found = {r.node: r.component for r in components(near.links(frame, max_bits, crowd=crowd)).collect()}
     want = brute_groups(sorted(map(signed, fps)), lambda a, b: ((a ^ b) % 2**64).bit_count() <= max_bits)
     assert {n: found.get(n, n) for n in want} == want
 
 
+def test_ring_finds_every_pair_and_no_other(spark):
+    """Pairs at 0 to 4 bits from one fingerprint, anywhere on the ring."""
+    pick = random.Random(8)
+    pairs = [(a := pick.getrandbits(63), a ^ sum(1 << b for b in pick.sample(range(63), k % 5))) for k in range(300)]
+    frame = spark.createDataFrame([(fp,) for fp in {fp for pair in pairs for fp in pair}], "fp long")
+    for max_bits in (1, 2, 3):
+        want = {(max(p), min(p)) for p in pairs if 0 < (p[0] ^ p[1]).bit_count() <= max_bits}
+        assert {tuple(r) for r in near.links(frame, max_bits).collect()} == want
+
+
 def test_components_follow_long_chains(spark):
     order = random.Random(1).sample(range(200), 200)
     edges = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 400), (400, 500), (7, 7)], "u long, v long")
