@@ -21,7 +21,7 @@ def _star(edges: DataFrame, only_smaller: bool) -> DataFrame:
         links = moved.select(F.col("v").alias("u"), F.col("least").alias("v")).union(least.select("u", F.col("least").alias("v")))
     else:
         links = moved.filter("v > u").select(F.col("v").alias("u"), F.col("least").alias("v"))
-    return links.filter("u > v").distinct()
+    return links.filter("u > v")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -40,4 +40,4 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = state
-        edges = stage_table(_star(_star(edges, only_smaller=False), only_smaller=True), "components")
+        edges = stage_table(_star(_star(edges, only_smaller=False), only_smaller=True).distinct(), "components")
