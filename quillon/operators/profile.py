@@ -19,51 +19,52 @@ def _long(agg_row_df: DataFrame, structs: list[Column]) -> DataFrame:
     return agg_row_df.select(F.explode(F.array(*structs)).alias("_p")).select("_p.*")
 
 
+WHOLE_NUMBERS = ("tinyint", "smallint", "int", "bigint")
+# A bitmap is used where it takes no more room than its values would, and at most 8 MB in a task.
+BITS_PER_VALUE, MOST_BITS = 64, 1 << 26
+
+
+def _count_bits(values: DataFrame, least: int) -> DataFrame:
+    """Exact number of distinct ``_v``, which are ``least`` or more, by one bit for each value."""
+    place = F.col("_v").cast("long") - F.lit(least).cast("long") + 1
+    bitmaps = values.groupBy(F.bitmap_bucket_number(place)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_bits"))
+    return bitmaps.agg(F.coalesce(F.sum(F.bitmap_count("_bits")), F.lit(0)).alias("n_distinct"))
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column in table order: position, name, Spark type, rows, non-null, null share, distinct values.
 
     NaN is a value here, not a null; the distinct count is exact.
 
-    Row and non-null counts come from one aggregation.  Exact distinct counts
-    of many columns in one ``agg`` would make Spark copy every row once per
-    column before the shuffle; instead each column is its own narrow branch
-    (a columnar scan reads only that column, a hash aggregate keeps its
-    distinct values, a count follows), and the one-row branch results are
-    unioned.  Total scan volume equals one pass over the table and only
-    distinct values are shuffled.  The branches suit a columnar scan (Parquet,
-    ORC); profile a derived frame after staging it as such a table.
+    One aggregation gives row and non-null counts and the range of whole-number
+    columns.  Exact distinct counts of many columns in one ``agg`` would make Spark copy
+    every row once per column before the shuffle; instead each column is its own narrow
+    branch (a columnar scan reads only that column), and the one-row branch results are
+    unioned.  The branch of a whole-number column whose values lie close together sets
+    a bit for each value, so only bitmaps are shuffled; that of any other column shuffles
+    its distinct values.  The branches suit a columnar scan (Parquet, ORC); profile a
+    derived frame after staging it as such a table.
     """
     cols = df.columns
+    whole = [i for i, c in enumerate(cols) if df.schema[c].dataType.simpleString() in WHOLE_NUMBERS]
     counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
+        F.count(F.lit(1)).alias("n_rows"),
         *[F.count(F.col(f"`{c}`")).alias(f"nn_{i}") for i, c in enumerate(cols)],
-    )
-    counts_long = _long(
-        counts,
-        [
-            F.struct(
-                F.lit(i + 1).alias("position"),
-                F.col("_rows").alias("n_rows"),
-                F.col(f"nn_{i}").alias("n_non_null"),
-            )
-            for i in range(len(cols))
-        ],
-    )
+        *[f(F.col(f"`{cols[i]}`")).alias(f"{name}_{i}") for i in whole for name, f in (("lo", F.min), ("hi", F.max))],
+    ).first()
     distinct = None
     for i, c in enumerate(cols):
-        branch = (
-            df.select(F.col(f"`{c}`").alias("_v"))
-            .where(F.col("_v").isNotNull())
-            .distinct()
-            .agg(F.count(F.lit(1)).alias("n_distinct"))
-            .select(F.lit(i + 1).alias("position"), "n_distinct")
-        )
+        values = df.select(F.col(f"`{c}`").alias("_v")).where(F.col("_v").isNotNull())
+        room = min(BITS_PER_VALUE * counts[f"nn_{i}"], MOST_BITS)
+        close = i in whole and room and counts[f"hi_{i}"] - counts[f"lo_{i}"] < room
+        branch = _count_bits(values, counts[f"lo_{i}"]) if close else values.distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
+        branch = branch.select(F.lit(i + 1).alias("position"), "n_distinct")
         distinct = branch if distinct is None else distinct.unionAll(branch)
     names = df.sparkSession.createDataFrame(
-        [(i + 1, c, df.schema[c].dataType.simpleString()) for i, c in enumerate(cols)],
-        "position int, column_name string, data_type string",
+        [(i + 1, c, df.schema[c].dataType.simpleString(), counts["n_rows"], counts[f"nn_{i}"]) for i, c in enumerate(cols)],
+        "position int, column_name string, data_type string, n_rows long, n_non_null long",
     )
-    out = F.broadcast(names).join(counts_long, "position").join(distinct, "position")
+    out = F.broadcast(names).join(distinct, "position")
     return out.select(
         "position",
         "column_name",

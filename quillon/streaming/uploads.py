@@ -4,23 +4,23 @@ Both jobs read the upload files with Structured Streaming (a file source with a
 declared schema), keep their progress in a checkpoint folder and can be stopped
 and restarted at any point:
 
-* :func:`merge_uploads` keeps one row per ``reading_id``.  Each micro-batch is
-  deduplicated, checked against the keys already stored (a semi-join that
-  reads only the keys of that batch) and written as its own partition
-  ``batch_id=N``; a replayed batch overwrites its own partition, so a restart
-  after a crash never stores a reading twice.  Late uploads are never dropped:
-  no watermark limits how far back a reading may be.
+* :func:`merge_uploads` keeps one row per ``reading_id``.  The table is partitioned by
+  the month of the reading.  Copies of a reading carry the same time, so a micro-batch
+  is checked only against the stored readings of its own months, and old months are not
+  read again.  Each batch is written under its own ``batch_id=N``; a replayed batch
+  overwrites that, so a restart after a crash never stores a reading twice.  Late
+  uploads are never dropped: no watermark limits how far back a reading may be.
 * :func:`hourly_device_stream` counts each reading once (streaming
   deduplication state keyed by ``reading_id``) and keeps count, mean, min and
   max of glucose per device and hour in streaming aggregation state, emitting
   updated groups every batch.  Late uploads update old hours.  Each batch's
-  updates are written as partition ``batch_id=N``; the current table is the
-  latest row of every group.
+  updates are written as partition ``batch_id=N``; now and then they are compacted
+  into one table of the latest row of every group, and readers start from there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillon.functions.numeric import nan_to_null
@@ -47,20 +47,26 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str = "sensor_readi
     return upload_stream(spark, tables_dir, table.getName())
 
 
-def _write_partition(df: DataFrame, target: str, batch_id: int) -> None:
+def _write_partition(df: DataFrame, target: str, batch_id: int, *by: str) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *by)
         .parquet(target)
     )
 
 
-def _stored(spark: SparkSession, target: str) -> DataFrame | None:
-    """The stored table, or None before the first batch has been written."""
-    fs, table = hadoop_path(spark, target)
-    return spark.read.parquet(target) if fs.exists(table) else None
+def _month(timestamp: str) -> Column:
+    """Year and month of a reading as a number such as 202411; 0 if its time can't be read."""
+    ts = parse_day_first(timestamp)
+    return F.coalesce(F.year(ts) * 100 + F.month(ts), F.lit(0))
+
+
+def known_readings(spark: SparkSession, target: str, months: list[int], batch_id: int) -> DataFrame:
+    """Ids that batches before ``batch_id`` stored for the given months; no other partition is read."""
+    stored = spark.read.parquet(target)
+    return stored.where((F.col("batch_id") < batch_id) & F.col("month").isin(months)).select("reading_id")
 
 
 def merge_uploads(stream: DataFrame, target: str, checkpoint: str) -> None:
@@ -72,22 +78,21 @@ def merge_uploads(stream: DataFrame, target: str, checkpoint: str) -> None:
             "reading_id", "device_id", "device_timestamp",
             nan_to_null("historic_glucose_mmol_l").alias("historic_glucose_mmol_l"),
             nan_to_null("scan_glucose_mmol_l").alias("scan_glucose_mmol_l"),
-            "uploaded_at",
+            "uploaded_at", _month("device_timestamp").alias("month"),
         ).dropDuplicates(["reading_id"])
-        stored = _stored(spark, target)
-        if stored is not None:
-            known = stored.where(F.col("batch_id") < batch_id).select("reading_id").join(
-                rows.select("reading_id"), "reading_id", "left_semi"
-            )
-            rows = rows.join(known, "reading_id", "left_anti")
-        _write_partition(rows, target, batch_id)
+        fs, table = hadoop_path(spark, target)
+        if fs.exists(table):
+            months = [r.month for r in batch.select(_month("device_timestamp").alias("month")).distinct().collect()]
+            rows = rows.join(known_readings(spark, target, months, batch_id), "reading_id", "left_anti")
+        # Files of a fair size for each month, however many readings one month has.
+        _write_partition(rows.hint("rebalance", "month"), target, batch_id, "month")
 
     query = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop("batch_id")
+    return spark.read.parquet(target).drop("batch_id", "month")
 
 
 def reading_upload_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -106,8 +111,15 @@ FROM sensor_readings
 """
 
 
-def hourly_device_stream(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Run the hourly aggregate stream until drained, writing each batch's updated groups to ``target``."""
+COMPACT_EVERY = 50
+
+
+def hourly_device_stream(stream: DataFrame, target: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Run the hourly aggregate stream until drained, writing each batch's updated groups under ``target``.
+
+    After every ``compact_every`` batches the latest row of each group is written as one
+    table.  Files that it replaces stay, as a reader may still use them.
+    """
     readings = stream.select(
         "reading_id", "device_id", parse_day_first("device_timestamp").alias("ts"),
         nan_to_null("historic_glucose_mmol_l").alias("g"),
@@ -126,7 +138,9 @@ def hourly_device_stream(stream: DataFrame, target: str, checkpoint: str) -> Non
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        _write_partition(batch, target, batch_id)
+        _write_partition(batch, target + "/updates", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            latest_updates(stream.sparkSession, target, batch_id).write.mode("overwrite").parquet(f"{target}/compacted/{batch_id}")
 
     query = (
         hourly.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
@@ -135,16 +149,31 @@ def hourly_device_stream(stream: DataFrame, target: str, checkpoint: str) -> Non
     query.awaitTermination()
 
 
+def last_compacted(spark: SparkSession, target: str, before: int | None = None) -> int | None:
+    """The last batch that a complete compacted table covers, of those before ``before`` if that is given."""
+    fs, folder = hadoop_path(spark, target + "/compacted")
+    written = [f.getPath() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+    done = [int(p.getName()) for p in written if fs.exists(hadoop_path(spark, p.toString() + "/_SUCCESS")[1])]
+    return max((b for b in done if before is None or b < before), default=None)
+
+
+def latest_updates(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
+    """The latest row of every device and hour, from the last compacted table and the batches after it."""
+    rows = spark.read.parquet(target + "/updates")
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    covered = last_compacted(spark, target, upto)
+    if covered is not None:
+        rows = rows.where(F.col("batch_id") > covered).unionByName(spark.read.parquet(f"{target}/compacted/{covered}"))
+    values = F.struct("n", "n_glucose", "sum_g", "min_g", "max_g", "batch_id")
+    return rows.groupBy("device_id", "hour_start").agg(F.max_by(values, "batch_id").alias("_r")).select("device_id", "hour_start", "_r.*")
+
+
 def current_hourly(spark: SparkSession, target: str) -> DataFrame:
-    """The latest stored row of every (device, hour): later batches supersede earlier ones."""
-    stored = spark.read.parquet(target)
-    latest = stored.groupBy("device_id", "hour_start").agg(
-        F.max_by(F.struct("n", "n_glucose", "sum_g", "min_g", "max_g"), "batch_id").alias("_r")
-    )
-    return latest.select(
-        "device_id", "hour_start", F.col("_r.n").alias("n"), F.col("_r.n_glucose").alias("n_glucose"),
-        F.when(F.col("_r.n_glucose") > 0, F.col("_r.sum_g") / F.col("_r.n_glucose")).alias("mean_g"),
-        F.col("_r.min_g").alias("min_g"), F.col("_r.max_g").alias("max_g"),
+    """Hourly glucose per device as of the last batch."""
+    return latest_updates(spark, target).select(
+        "device_id", "hour_start", "n", "n_glucose",
+        F.when(F.col("n_glucose") > 0, F.col("sum_g") / F.col("n_glucose")).alias("mean_g"), "min_g", "max_g",
     )
 
 
