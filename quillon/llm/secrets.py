@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillon.session import stage_table
 from quillon.sources.tables import read_table
 
 
@@ -33,6 +34,8 @@ RULES = (
 )
 
 MAX_STRINGS = 64
+# Candidates of about 100 bytes each that every task may hold at once.
+BROADCAST_ROWS = 500_000
 
 
 def trigram_query(pattern: str) -> list[list[set[str]]]:
@@ -129,7 +132,7 @@ def _spans(rule: Rule) -> Column:
     return F.filter(placed, lambda s: s["value"] >= rule.min_length)
 
 
-def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Rows ``(doc_id, spans)``: one for each row of ``docs``.
 
     ``spans`` is an array of ``(start, rank, end, kind)`` in order of place, then of
@@ -138,7 +141,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Each pattern gives a Boolean query over trigrams.  Postings are gathered by
     document, which intersects them, and a rule's pattern runs only on the documents
-    its query leaves.  A rule without mandatory trigrams runs on every text.
+    its query leaves.  A rule without mandatory trigrams runs on every text.  Up to
+    ``broadcast_rows`` such documents are made known to all tasks, so that texts stay
+    where they are read; more of them are joined with the texts by a shuffle.
     """
     queries = {r: trigram_query(r.pattern) for r in rules}
     trigrams = sorted({t for q in queries.values() for clause in q for grams in clause for t in grams})
@@ -148,6 +153,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         held = trigram_postings(texts, trigrams).groupBy("doc_id").agg(F.collect_set("trigram").alias("trigrams"))
         named = F.array_compact(F.array(*[F.when(_holds(queries[r]), F.lit(r.kind)) for r in indexed]))
         candidates = held.select("doc_id", named.alias("kinds")).filter(F.size("kinds") > 0)
+        candidates = stage_table(candidates, "secret-candidates")
+        if candidates.count() <= broadcast_rows:
+            candidates = F.broadcast(candidates)
         texts = texts.alias("d").join(candidates.alias("c"), F.expr("d.doc_id <=> c.doc_id"), "left").select("d.*", "c.kinds")
     else:
         texts = texts.withColumn("kinds", F.array().cast("array<string>"))

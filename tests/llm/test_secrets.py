@@ -30,9 +30,10 @@ def brute(text):
 
 def test_spans_match_a_full_scan(spark):
     rows = odd_rows() + [(50 + i, t) for i, t in enumerate(TEXTS)] + [(None, TEXTS[0])]
-    got = find_secrets(table(spark, rows)).collect()
     key = lambda r: (r[0] or -1, r[1])
-    assert sorted(((r.doc_id, [tuple(s) for s in r.spans]) for r in got), key=key) == sorted(((i, brute(t)) for i, t in rows), key=key)
+    for broadcast_rows in (1000, 0):
+        got = find_secrets(table(spark, rows), broadcast_rows=broadcast_rows).collect()
+        assert sorted(((r.doc_id, [tuple(s) for s in r.spans]) for r in got), key=key) == sorted(((i, brute(t)) for i, t in rows), key=key)
     assert find_secrets(table(spark, rows).filter(F.lit(False))).count() == 0
 
 
