@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quillon.functions.calendar import calendar_columns
 from quillon.functions.timeparse import parse_day_first
 from quillon.operators.sequence import sequence
+from quillon.operators.smoothing import hourly_loess
 from quillon.plans.common import DEVICE, ORDER, READINGS_SQL, device_series, readings_r
 from quillon.sources.readings import raw_readings
 
@@ -369,45 +370,16 @@ FROM e CROSS JOIN b LEFT JOIN c USING (bin)
 def glucose_loess_trend(spark: SparkSession, tables_dir: str, bandwidth_hours: float = 12.0) -> DataFrame:
     """Local quadratic fit of each device's glucose at every whole hour of its span.
 
-    Readings are summed per device and minute, and each minute is copied to the
-    grid hours within the bandwidth (a fixed number, about ``2 * bandwidth``).
-    Time is centred on the weighted mean of a fit's readings before the normal
-    equations are solved, so readings close together but far from the grid hour
-    still give an exact fit.  Null with fewer than 3 distinct reading times.
+    Readings are summed per device and minute before :func:`hourly_loess` fits them.
+    Null with fewer than 3 distinct reading times.
     """
-    from quillon.functions.calendar import epoch_seconds
-
-    h = float(bandwidth_hours)
     x = (
         readings_r(spark, tables_dir).select(DEVICE, "ts", "g").where(F.col("g").isNotNull())
         .groupBy(DEVICE, "ts").agg(F.count("g").alias("n"), F.sum("g").alias("sum_g"))
     )
-    hour = F.expr("INTERVAL 1 HOUR")
-    reach = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(h * 3600))
-    first = F.date_trunc("hour", F.col("ts") - reach)
-    last = F.date_trunc("hour", F.col("ts") + reach)
-    near = x.select("*", F.explode(F.sequence(first.cast("timestamp_ntz"), last.cast("timestamp_ntz"), hour)).alias("t"))
-    # distance in bandwidths
-    d = (epoch_seconds("ts") - epoch_seconds("t")) / F.lit(3600.0 * h)
-    near = near.withColumn("d", d).where(F.abs("d") < 1).withColumn("w", F.pow(1 - F.pow(F.abs("d"), 3), 3))
-    fit = Window.partitionBy(DEVICE, "t")
-    wn = F.col("w") * F.col("n")
-    centred = near.withColumn("mid", F.sum(wn * F.col("d")).over(fit) / F.sum(wn).over(fit)).withColumn("u", F.col("d") - F.col("mid"))
-    moments = centred.groupBy(DEVICE, "t").agg(
-        F.sum("n").alias("n_used"),
-        F.count(F.lit(1)).alias("times"),
-        F.first("mid").alias("mid"),
-        *[F.sum(wn * F.pow("u", F.lit(p))).alias(f"s{p}") for p in (0, 2, 3, 4)],
-        *[F.sum(F.col("w") * F.pow("u", F.lit(p)) * F.col("sum_g")).alias(f"t{p}") for p in range(3)],
-    )
-    # The first moment is zero, which leaves one division for each coefficient.
-    fitted = (
-        moments.withColumn("c", F.expr("try_divide(t2 - s2 * t0 / s0 - s3 * try_divide(t1, s2), s4 - s2 * s2 / s0 - s3 * try_divide(s3, s2))"))
-        .withColumn("b", F.expr("try_divide(t1 - s3 * c, s2)"))
-        .withColumn("a", F.expr("(t0 - s2 * c) / s0"))
-        .select(DEVICE, "t", "n_used", F.when(F.col("times") >= 3, F.expr("a - b * mid + c * mid * mid")).alias("smooth"))
-    )
+    fitted = hourly_loess(x, DEVICE, bandwidth_hours)
 
+    hour = F.expr("INTERVAL 1 HOUR")
     span = x.groupBy(DEVICE).agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     start = F.when(F.date_trunc("hour", "_lo") == F.col("_lo"), F.date_trunc("hour", "_lo")).otherwise(F.date_trunc("hour", "_lo") + hour)
     grid = span.select(DEVICE, F.explode(F.sequence(start.cast("timestamp_ntz"), F.date_trunc("hour", "_hi").cast("timestamp_ntz"), hour)).alias("t"))
@@ -432,7 +404,12 @@ m AS (SELECT device_id, t, count(*) AS n_used, count(DISTINCT ts) AS k, any_valu
         sum(w) s0, sum(w * u * u) s2, sum(w * u * u * u) s3, sum(w * u * u * u * u) s4,
         sum(w * g) t0, sum(w * u * g) t1, sum(w * u * u * g) t2 FROM u GROUP BY ALL),
 c AS (SELECT *, (t2 - s2 * t0 / s0 - s3 * t1 / s2) / (s4 - s2 * s2 / s0 - s3 * s3 / s2) AS c FROM m WHERE k >= 3),
-s AS (SELECT device_id, t, (t0 - s2 * c) / s0 - (t1 - s3 * c) / s2 * mid + c * mid * mid AS smooth FROM c)
+f AS (SELECT *, (t0 - s2 * c) / s0 AS a, (t1 - s3 * c) / s2 AS b FROM c),
+-- the same fit of what is left makes up for rounding
+e AS (SELECT device_id, t, sum(w * e) e0, sum(w * u * e) e1, sum(w * u * u * e) e2
+      FROM (SELECT device_id, t, w, u, g - a - b * u - c * u * u AS e FROM u JOIN f USING (device_id, t)) GROUP BY ALL),
+d AS (SELECT *, (e2 - s2 * e0 / s0 - s3 * e1 / s2) / (s4 - s2 * s2 / s0 - s3 * s3 / s2) AS d FROM f JOIN e USING (device_id, t)),
+s AS (SELECT device_id, t, a + (e0 - s2 * d) / s0 - (b + (e1 - s3 * d) / s2) * mid + (c + d) * mid * mid AS smooth FROM d)
 SELECT grid.device_id, grid.t, CAST(coalesce(n_used, 0) AS BIGINT) AS n_used, smooth
 FROM grid LEFT JOIN m USING (device_id, t) LEFT JOIN s USING (device_id, t)
 """
