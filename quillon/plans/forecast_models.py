@@ -51,10 +51,10 @@ def model_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_test = F.col("size") - F.ceil(F.col("size") * F.lit(TEST_SHARE)) + 1
     before = F.when(F.col("position") != first_test, F.col("g_before"))
     # Several fits and the scoring pass over these rows.
-    rows = stage_table(frame.select("g", *features, split.alias("split"), before.alias("g_before")), "forecast-comparison")
+    rows = stage_table(frame.select("reading_id", "g", *features, split.alias("split"), before.alias("g_before")), "forecast-comparison")
     train = rows.where(F.col("split") == "train")
     linear, flags = fit_ols(train, "g", [*LAGS, *CLOCK]), fit_ols(train, "g", features)
-    trees = BoostConfig(rate=0.3, depth=6, max_rounds=15).estimator(15).fit(assemble(train, features))
+    trees = BoostConfig(rate=0.3, depth=6, max_rounds=15).fit(train, features)
     forecasts = {"persistence": F.col("lag_4"), "linear": linear.prediction(), "flags": flags.prediction(), "boosted": F.col("prediction")}
     cells = [F.struct(F.lit(name).alias("model"), p.alias("prediction")) for name, p in forecasts.items()]
     return trees.transform(assemble(rows, features)).select("split", "g", "g_before", F.inline(F.array(*cells)))
@@ -103,8 +103,7 @@ def _clock():
 
 
 def _fit(rows: DataFrame):
-    features = [*LAGS, *CLOCK]
-    return BoostConfig(rate=0.3, depth=6, max_rounds=15).estimator(15).fit(assemble(rows.select("g", *LAGS, *_clock()), features))
+    return BoostConfig(rate=0.3, depth=6, max_rounds=15).fit(rows.select("reading_id", "g", *LAGS, *_clock()), [*LAGS, *CLOCK])
 
 
 def save_next_hour_model(spark: SparkSession, series: DataFrame, path: str) -> None:
